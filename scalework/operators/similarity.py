@@ -27,7 +27,7 @@ def row_pairs(tokens: Column) -> Column:
     idx = F.sequence(F.lit(1), F.size(s))
     nested = F.transform(
         F.when(F.size(s) >= 2, idx).otherwise(F.array().cast("array<int>")),
-        lambda i: F.transform(F.slice(s, i + 1, 2147483647), lambda b: F.struct(F.element_at(s, i).alias("a"), b.alias("b"))),
+        lambda i: F.transform(F.slice(s, i + 1, F.size(s)), lambda b: F.struct(F.element_at(s, i).alias("a"), b.alias("b"))),
     )
     return F.flatten(nested)
 

@@ -67,17 +67,22 @@ def ngram_counts(df: DataFrame, tokens: Column, n: int = 5) -> DataFrame:
 def window_pairs(df: DataFrame, tokens: Column, radius: int = 2) -> DataFrame:
     """(word, neighbor, count) for differing tokens within ``radius`` positions, both directions.
 
-    Each row's offsets are paired with ``arrays_zip`` on shifted slices, so
-    no join is needed and pairs never cross rows.
+    Each row's position pairs are built with array expressions inside the
+    row, so no join is needed and pairs never cross rows.
     """
     t = df.select(tokens.alias("_t"))
+    size = F.size("_t")
+
+    def pair_at(d):
+        return lambda i: F.struct(F.element_at("_t", i).alias("a"), F.element_at("_t", i + d).alias("b"))
+
     shifted = []
     for d in range(1, radius + 1):
-        zipped = F.arrays_zip(F.col("_t").alias("a"), F.slice("_t", d + 1, 2147483647).alias("b"))
-        shifted.append(F.filter(zipped, lambda z: z["b"].isNotNull() & z["a"].isNotNull()))
+        shifted.append(F.when(size > d, F.transform(F.sequence(F.lit(1), size - d), pair_at(d)))
+                       .otherwise(F.array().cast("array<struct<a:string,b:string>>")))
     allpairs = F.flatten(F.array(*shifted)) if len(shifted) > 1 else shifted[0]
     occ = t.select(F.explode(allpairs).alias("_p")).select(F.col("_p.a").alias("a"), F.col("_p.b").alias("b"))
     occ = occ.where(F.col("a") != F.col("b"))
-    both = occ.select(F.col("a").alias("word"), F.col("b").alias("neighbor")).unionByName(
+    both = occ.select(F.col("a").alias("word"), F.col("b").alias("neighbor")).unionAll(
         occ.select(F.col("b").alias("word"), F.col("a").alias("neighbor")))
     return both.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("count"))
