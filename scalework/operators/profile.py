@@ -256,29 +256,32 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r of every unordered column pair in one aggregate.
+    """Pearson r of every unordered column pair (col_a before col_b in ``cols`` order).
 
-    Uses the numerically stable population covariance and variance
-    aggregates (merged across tasks), then r = cov / sqrt(var_a var_b); a
-    constant column has variance exactly 0 and gives NULL. Rows whose
-    values include NULL are used as they are by each pair's aggregate, so
-    callers fill or filter first.
+    The columns are packed into one vector and MLlib computes the whole
+    matrix in a single tree-aggregated pass over mean-centred rows; only
+    the d x d matrix reaches the driver. A constant column has no defined
+    r, which is returned as NULL. Callers fill or filter NULL inputs first.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
     cols = list(cols)
-    x = {c: F.col(c).cast("double") for c in cols}
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    aggs += [F.var_pop(x[c]).alias(f"v{i}") for i, c in enumerate(cols)]
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    aggs += [F.covar_pop(x[cols[i]], x[cols[j]]).alias(f"c{i}_{j}") for i, j in pairs]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), F.col("_n").alias("n"),
-            F.try_divide(F.col(f"c{i}_{j}"), F.sqrt(F.col(f"v{i}") * F.col(f"v{j}"))).alias("r"),
-        )
-        for i, j in pairs
-    ]
-    return wide.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
+    spark = df.sparkSession
+    vec = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="keep").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in cols])).select("_v")
+    vec = vec.cache()
+    try:
+        n = vec.count()
+        matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray() if n > 1 else None
+    finally:
+        vec.unpersist()
+    rows = []
+    for i in range(len(cols)):
+        for j in range(i + 1, len(cols)):
+            r = None if matrix is None else float(matrix[i, j])
+            rows.append((cols[i], cols[j], n, None if r is None or math.isnan(r) else r))
+    return spark.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")
 
 
 def correlated_pairs(corr: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -344,3 +344,26 @@ def click_rate_score_metrics(spark: SparkSession, root: str) -> DataFrame:
     finally:
         scored.unpersist()
     return spark.createDataFrame([(ll, auroc, auprc)], "log_loss double, auroc double, auprc double")
+
+
+def click_ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw log into the typed table and quarantine; a rerun resumes.
+
+    The stream watches ``click_train.parquet*`` in the data folder: the
+    table itself, or its part files when it is a folder, and any part that
+    lands beside it later. The output and checkpoint folders are named
+    after the input, so a restarted job continues from its committed
+    micro-batches instead of starting over.
+    """
+    import hashlib
+
+    from scalework.session import shared_dir
+    from scalework.sources.tables import table_path
+    from scalework.streaming.ingest import IngestFolders, ingest_incrementally, read_ingested
+
+    source = table_path(root, "click_train")
+    key = hashlib.sha1(source.encode()).hexdigest()[:16]
+    folders = IngestFolders.under(f"{shared_dir(spark)}/scalework/click_ingest_incremental/{key}")
+    ingest_incrementally(spark, source + "*", folders, files_per_batch=1)
+    typed, _ = read_ingested(spark, folders)
+    return typed

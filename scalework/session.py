@@ -2,8 +2,8 @@
 
 On a cluster every executor must see the same folder, so the library never
 picks a machine-local path itself. It reads the folder named by the
-``spark.checkpoint.dir`` setting (or the SparkContext checkpoint folder) and
-refuses to run when neither is set.
+``spark.checkpoint.dir`` setting (or the SparkContext checkpoint folder),
+falling back to the session's table warehouse.
 """
 
 from __future__ import annotations
@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by the session, without a trailing slash."""
+    """The shared folder named by the session, without a trailing slash.
+
+    ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder) comes
+    first. Without it, the session's table warehouse is used, which a
+    cluster configures on shared storage as well.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     sc_dir = spark.sparkContext.getCheckpointDir()
     if not base and sc_dir:
         base = sc_dir
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every "
-            "executor can reach (HDFS, object store or shared mount)"
-        )
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scalework_checkpoints"
     if not sc_dir:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
