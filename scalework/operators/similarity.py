@@ -103,7 +103,11 @@ def shared_feature_pairs(postings: DataFrame, item: str = "item", feature: str =
                           F.explode(others).alias("_j")).where(F.col("_i") <= F.col("_j"))
     right = blocked.select(feature, F.col(item).alias("b"), F.col("_blk").alias("_j"),
                            F.explode(others).alias("_i")).where(F.col("_i") <= F.col("_j"))
-    pairs = left.join(right, [feature, "_i", "_j"]).where(F.col("a") < F.col("b"))
+    # Cell (i, j) with i < j pairs every item of block i with every item of
+    # block j once; a diagonal cell (i, i) keeps each unordered pair once.
+    cells = left.join(right, [feature, "_i", "_j"]).where(
+        (F.col("_i") < F.col("_j")) | (F.col("a") < F.col("b")))
+    pairs = cells.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 

@@ -8,12 +8,16 @@ TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
+sys.path.insert(0, os.path.dirname(__file__))
+
+
 @pytest.fixture(scope="session")
 def spark():
     shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
