@@ -17,19 +17,33 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scalework.operators.ranking import with_position
+from scalework.operators.ranking import top_k_per_group, with_position
 from scalework.operators.tables import unpivot_columns
 
 RARE = 999
 
 
+def _sql_text(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_value(v, value_type: str) -> str:
+    if value_type == "double":
+        return f"CAST({float(v)!r} AS DOUBLE)" if v == v else "CAST('NaN' AS DOUBLE)"
+    return str(int(v))
+
+
 def _map_lit(pairs: dict, value_type: str) -> Column:
+    """A literal ``map<string, value_type>``, parsed by the JVM from one SQL expression.
+
+    Building it from one expression string avoids one driver-to-JVM call
+    per entry, which dominates plan construction for wide models.
+    """
     if not pairs:
         return F.create_map().cast(f"map<string,{value_type}>")
-    items = []
-    for k, v in pairs.items():
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items).cast(f"map<string,{value_type}>")
+    keys = ", ".join(_sql_text(str(k)) for k in pairs)
+    vals = ", ".join(_sql_value(v, value_type) for v in pairs.values())
+    return F.expr(f"map_from_arrays(array({keys}), array({vals}))")
 
 
 # -- numeric columns ---------------------------------------------------------
@@ -111,6 +125,20 @@ def fit_frequency_index(df: DataFrame, cols: Sequence[str], max_index: int = 100
     )
 
 
+def fit_kept_buckets(df: DataFrame, cols: Sequence[str], max_index: int = 100) -> DataFrame:
+    """Only the kept part of the frequency index: (column_name, value, rows, idx, capped_index).
+
+    The ``max_index + 1`` most frequent values of each column are found with
+    a group limit, which trims every map task to that many values per
+    column before the shuffle, so fitting never orders a whole column.
+    """
+    counts = category_counts(df, cols)
+    order = [F.col("rows").desc(), F.coalesce(F.col("value"), F.lit("")).asc()]
+    top = top_k_per_group(counts, ["column_name"], order, max_index + 1, position="_pos")
+    idx = (F.col("_pos") - 1).cast("int")
+    return top.select("column_name", "value", "rows", idx.alias("idx"), idx.alias("capped_index"))
+
+
 @dataclass
 class CategoryBuckets:
     """Kept values per column (at most max_index + 1 each); the rest is RARE."""
@@ -162,16 +190,24 @@ class FeatureModel:
     tables: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def columns(self) -> list[Column]:
-        """Feature expressions: scaled numbers, then encoded categories (doubles)."""
+        """Feature expressions: scaled numbers, then encoded categories (doubles).
+
+        The two category lookups (value to bucket, bucket to mean label) are
+        composed on the driver into one literal map per column, so each
+        column costs a single ``element_at``.
+        """
         out = []
         for c in self.numeric:
             m, s = self.scale[c]
             out.append(scaled(c, m, s, fill=self.means[c]).alias(c))
         for c in self.categorical:
-            enc = {str(k): v for k, v in self.encoding.get(c, {}).items()}
-            rare = enc.get(str(RARE), self.click_rate)
-            looked = F.element_at(_map_lit(enc, "double"), self.buckets.bucket(c).cast("string"))
-            out.append(F.coalesce(looked, F.lit(float(rare))).alias(c))
+            enc = self.encoding.get(c, {})
+            rare = enc.get(RARE, self.click_rate)
+            direct = {v: enc.get(b, rare) for v, b in self.buckets.kept.get(c, {}).items()}
+            missing = enc.get(self.buckets.missing.get(c, RARE), rare)
+            looked = F.element_at(_map_lit(direct, "double"), F.col(c))
+            out.append(F.when(F.col(c).isNull(), F.lit(float(missing)))
+                       .otherwise(F.coalesce(looked, F.lit(float(rare)))).alias(c))
         return out
 
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -188,21 +224,33 @@ def fit_features(train: DataFrame, numeric: Sequence[str], categorical: Sequence
                  label: str = "label", max_index: int = 100) -> FeatureModel:
     """Fit the whole chain on ``train``: the labels are read only by the encoder."""
     spark: SparkSession = train.sparkSession
-    imputer = fit_imputer(train, numeric)
-    scaler = fit_scaler(train, numeric, ddof=1, impute=True)
-    index = fit_frequency_index(train, categorical, max_index=max_index)
-    means = {r["column_name"]: r["mean"] for r in imputer.collect()}
-    scale = {r["column_name"]: (r["mean"], r["stddev"]) for r in scaler.collect()}
+    aggs = [F.count(F.lit(1)).alias("_n"), F.avg(F.col(label).cast("double")).alias("_rate")]
+    for c in numeric:
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"{c}__p"), F.avg(x).alias(f"{c}__m"), F.var_pop(x).alias(f"{c}__v")]
+    row = train.agg(*aggs).first()
+    n = row["_n"]
+    means, scale = {}, {}
+    for c in numeric:
+        m, p, v = row[f"{c}__m"], row[f"{c}__p"], row[f"{c}__v"]
+        sd = (p * v / (n - 1)) ** 0.5 if (n > 1 and v is not None) else None
+        means[c] = m
+        scale[c] = (m, sd)
+    rate = row["_rate"]
+    imputer = spark.createDataFrame([(c, row[f"{c}__p"], means[c]) for c in numeric],
+                                    "column_name string, present bigint, mean double")
+    scaler = spark.createDataFrame([(c, scale[c][0], scale[c][1]) for c in numeric],
+                                   "column_name string, mean double, stddev double")
+    index = fit_kept_buckets(train, categorical, max_index=max_index).cache()
     buckets = CategoryBuckets.from_index(index)
     encoder = fit_target_encoder(train, categorical, buckets, label)
     encoding: dict[str, dict[int, float]] = {}
     for r in encoder.collect():
         encoding.setdefault(r["column_name"], {})[r["capped_index"]] = r["mean_label"]
-    rate = train.agg(F.avg(F.col(label).cast("double"))).first()[0]
     tables = {
         "imputer": imputer,
         "scaler": scaler,
-        "index": index.where(F.col("capped_index") != RARE),
+        "index": index,
         "encoding": encoder,
         "click_rate": spark.createDataFrame([(float(rate) if rate is not None else None,)], "click_rate double"),
     }

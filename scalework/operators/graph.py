@@ -149,19 +149,26 @@ def iterate_ranks(
             ranks = load(0)
         steps_run = 0
         result = ranks
+
+        def masses(df):
+            row = df.agg(F.sum("rank").alias("t"),
+                         F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("m")).first()
+            return float(row["t"] or 0.0), float(row["m"] or 0.0)
+
+        _, mass = masses(ranks)
         for t in range(1, max_steps + 1):
-            mass = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(0.0)).alias("m")).first()["m"] or 0.0
             if not _exists(spark, f"{path(t)}/_SUCCESS"):
                 contrib = (edges.join(ranks.select(F.col("node_id").alias("src"), "rank"), "src")
                            .groupBy(F.col("dst").alias("node_id"))
                            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
                 new = nodes.join(contrib, "node_id", "left").select(
-                    "node_id", "dangling", update(F.coalesce(F.col("_in"), F.lit(0.0)), float(mass), n).alias("rank"))
+                    "node_id", "dangling", update(F.coalesce(F.col("_in"), F.lit(0.0)), mass, n).alias("rank"))
                 new.write.mode("overwrite").parquet(path(t))
             new_ranks = load(t)
             steps_run = t
-            total = new_ranks.agg(F.sum("rank")).first()[0] or 0.0
-            trace.append((t, float(mass), float(total)))
+            total, next_mass = masses(new_ranks)
+            trace.append((t, mass, total))
+            mass = next_mass
             result = new_ranks
             if stop is not None:
                 joined = new_ranks.select("node_id", "rank").join(

@@ -8,6 +8,7 @@ session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,8 +195,12 @@ def click_feature_table(spark: SparkSession, root: str) -> DataFrame:
 # -- models ------------------------------------------------------------------
 
 def prepared_split(spark: SparkSession, root: str, integer_only: bool = False):
-    """(train, valid, model) vectors from the 80/20 split; features fitted on train only."""
-    split = split_log(spark, root)
+    """(train, valid, model, split) from the 80/20 split; features fitted on train only.
+
+    ``split`` is the persisted typed split; callers unpersist it when done.
+    """
+    # The typed split is read by several fitting passes, so it is kept once.
+    split = split_log(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     train_rows = split.where(F.col("split") == "train")
     valid_rows = split.where(F.col("split") == "valid")
     if integer_only:
@@ -208,7 +213,7 @@ def prepared_split(spark: SparkSession, root: str, integer_only: bool = False):
         cols = INT_COLS + CAT_COLS
         tr = model.transform(train_rows, keep=["label"])
         va = model.transform(valid_rows, keep=["label"])
-    return assemble(tr, cols), assemble(va, cols), model
+    return assemble(tr, cols), assemble(va, cols), model, split
 
 
 def _metrics_row(spark: SparkSession, model_name: str, metrics: dict, cols=METRIC_COLUMNS) -> DataFrame:
@@ -219,7 +224,7 @@ def _metrics_row(spark: SparkSession, model_name: str, metrics: dict, cols=METRI
 
 def _train_eval(spark: SparkSession, root: str, kind: str, name: str, job: str, **params) -> DataFrame:
     dst = run_dir(spark, job)
-    train, valid, chain = prepared_split(spark, root)
+    train, valid, chain, split = prepared_split(spark, root)
     train = train.cache()
     valid = valid.cache()
     try:
@@ -235,6 +240,7 @@ def _train_eval(spark: SparkSession, root: str, kind: str, name: str, job: str,
     finally:
         train.unpersist()
         valid.unpersist()
+        split.unpersist()
     return _metrics_row(spark, name, metrics)
 
 
@@ -257,7 +263,7 @@ def click_boosted_train_eval(spark: SparkSession, root: str) -> DataFrame:
 def click_forest_integer_features(spark: SparkSession, root: str) -> DataFrame:
     """Random forest on the integer features only (missing as 0)."""
     dst = run_dir(spark, "click_forest_integer_features")
-    train, valid, _ = prepared_split(spark, root, integer_only=True)
+    train, valid, _, split = prepared_split(spark, root, integer_only=True)
     train = train.cache()
     try:
         model = estimator("forest", max_depth=8, num_trees=50, seed=MODEL_SEED).fit(train)
@@ -265,6 +271,7 @@ def click_forest_integer_features(spark: SparkSession, root: str) -> DataFrame:
         metrics = score_report(click_probability(model, valid), "label", "p")
     finally:
         train.unpersist()
+        split.unpersist()
     return _metrics_row(spark, "forest_int", metrics, ["log_loss", "auroc", "auprc", "accuracy"])
 
 
@@ -278,7 +285,7 @@ def _sweep_table(spark: SparkSession, kind: str, name: str, rows: list[dict]) ->
 
 def click_tree_depth_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Trees of depth 1 to 15 on one cached split: metrics and seconds per depth."""
-    train, valid, _ = prepared_split(spark, root)
+    train, valid, _, split = prepared_split(spark, root)
     train, valid = train.cache(), valid.cache()
     try:
         grid = [{"max_depth": d, "seed": MODEL_SEED} for d in range(1, 16)]
@@ -286,12 +293,13 @@ def click_tree_depth_sweep(spark: SparkSession, root: str) -> DataFrame:
     finally:
         train.unpersist()
         valid.unpersist()
+        split.unpersist()
     return _sweep_table(spark, "tree", "tree", rows)
 
 
 def click_forest_size_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Depth-8 forests of 25 to 300 trees on one cached split."""
-    train, valid, _ = prepared_split(spark, root)
+    train, valid, _, split = prepared_split(spark, root)
     train, valid = train.cache(), valid.cache()
     try:
         grid = [{"max_depth": 8, "num_trees": n, "seed": MODEL_SEED} for n in (25, 50, 100, 200, 300)]
@@ -299,6 +307,7 @@ def click_forest_size_sweep(spark: SparkSession, root: str) -> DataFrame:
     finally:
         train.unpersist()
         valid.unpersist()
+        split.unpersist()
     return _sweep_table(spark, "forest", "forest", rows)
 
 
