@@ -32,6 +32,11 @@ def ngrams(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ngrams")
 
 
+def ngram_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The n-gram table as stored, every row kept: the input of the n-gram jobs."""
+    return ngrams(spark, root)
+
+
 def ngram_tokens() -> Column:
     return space_tokens("ngram", lower=True)
 

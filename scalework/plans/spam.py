@@ -28,6 +28,11 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "emails").dropDuplicates(["doc_id"])
 
 
+def email_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated email corpus that every spam and email job starts from."""
+    return documents(spark, root)
+
+
 def doc_tokens() -> Column:
     """Lower-cased ASCII word runs of subject + ' ' + body."""
     return regex_tokens(join_text("subject", "body"))

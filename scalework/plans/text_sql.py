@@ -283,7 +283,14 @@ FROM ngrams
 
 NGRAM_DISTINCT_ROWS = "SELECT DISTINCT ngram, count, pages_count, books_count FROM ngrams"
 
+# Rows that share a doc_id are identical copies, so one row per id is a plain DISTINCT.
+EMAIL_DOCUMENTS = "SELECT DISTINCT doc_id, label, subject, body FROM emails"
+
+NGRAM_ROWS = "SELECT ngram, count, pages_count, books_count FROM ngrams"
+
 REFERENCE = {
+    "email_documents": EMAIL_DOCUMENTS,
+    "ngram_rows": NGRAM_ROWS,
     "spam_ordered_split": SPAM_ORDERED_SPLIT,
     "spam_word_count": SPAM_WORD_COUNT,
     "spam_raw_token_count": SPAM_RAW_TOKEN_COUNT,
