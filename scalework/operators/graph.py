@@ -77,6 +77,16 @@ def out_degrees(edges: DataFrame) -> DataFrame:
         F.sum("weight").cast("bigint").alias("out_degree"), F.count_distinct("dst").alias("targets"))
 
 
+def in_degrees(edges: DataFrame) -> DataFrame:
+    """(node_id, in_degree, sources): weighted in-degree of every node that has in-links.
+
+    Links pile onto popular pages, so the sum is combined map-side: a page
+    linked from everywhere adds one partial row per task, not one per link.
+    """
+    return edges.groupBy(F.col("dst").alias("node_id")).agg(
+        F.sum("weight").cast("bigint").alias("in_degree"), F.count_distinct("src").alias("sources"))
+
+
 def transition_probabilities(edges: DataFrame) -> DataFrame:
     """(src, dst, p) with p = weight / total weight out of src."""
     totals = edges.groupBy("src").agg(F.sum("weight").alias("_w"))

@@ -236,7 +236,11 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 
     The exact percentiles are one grouped aggregate; the whiskers and the
     outlier count need the fences, so a second pass joins each value to its
-    group's (one row per group) fences.
+    group's (one row per group) fences. The number of groups is not bounded
+    here, so the join strategy is left to adaptive execution, which
+    broadcasts the fences once their measured size is small. The exact
+    percentile keeps one count per distinct value of a group, which is
+    bounded for rounded measurements but not for arbitrary doubles.
     """
     data = df.where(F.col(value).isNotNull() & F.col(by).isNotNull()).select(by, F.col(value).cast("double").alias("_v"))
     q = data.groupBy(by).agg(
@@ -246,7 +250,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
-    fenced = data.join(F.broadcast(q.select(by, lo_f.alias("_lo"), hi_f.alias("_hi"))), by)
+    fenced = data.join(q.select(by, lo_f.alias("_lo"), hi_f.alias("_hi")), by)
     whiskers = fenced.groupBy(by).agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("low"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("high"),
@@ -348,7 +352,7 @@ def information_gain(df: DataFrame, cols: Sequence[str], label: str = "label") -
     )
 
 
-def with_group_mean(df: DataFrame, value: str, by: str, name: str, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def with_group_mean(df: DataFrame, value: str, by: str, name: str, max_broadcast_rows: int = 500_000) -> DataFrame:
     """Every row plus the mean of ``value`` over the rows sharing its ``by`` (NULL is a group).
 
     Instead of a window, whose partition for a heavy key would sit in one

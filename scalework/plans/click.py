@@ -275,6 +275,21 @@ def click_forest_integer_features(spark: SparkSession, root: str) -> DataFrame:
     return _metrics_row(spark, "forest_int", metrics, ["log_loss", "auroc", "auprc", "accuracy"])
 
 
+def click_boosted_integer_features(spark: SparkSession, root: str) -> DataFrame:
+    """Gradient-boosted trees (20 rounds, depth 8, step 0.1) on the integer features only (missing as 0)."""
+    dst = run_dir(spark, "click_boosted_integer_features")
+    train, valid, _, split = prepared_split(spark, root, integer_only=True)
+    train = train.cache()
+    try:
+        model = estimator("boosted", max_depth=8, max_iter=20, step_size=0.1, seed=MODEL_SEED).fit(train)
+        model.write().save(f"{dst}/model")
+        metrics = score_report(click_probability(model, valid), "label", "p")
+    finally:
+        train.unpersist()
+        split.unpersist()
+    return _metrics_row(spark, "boosted_int", metrics, ["log_loss", "auroc", "auprc", "accuracy"])
+
+
 def _sweep_table(spark: SparkSession, kind: str, name: str, rows: list[dict]) -> DataFrame:
     schema = T.StructType([T.StructField("setting", T.IntegerType()), T.StructField("model", T.StringType())] +
                           [T.StructField(c, T.DoubleType()) for c in METRIC_COLUMNS + ["seconds"]])

@@ -60,6 +60,12 @@ def graph_out_degrees(spark: SparkSession, root: str) -> DataFrame:
     return g.out_degrees(edges)
 
 
+def graph_in_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted in-degree and distinct linking sources of every node that has in-links."""
+    _, edges, _ = _graph(spark, root)
+    return g.in_degrees(edges)
+
+
 def graph_top_out_degrees(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest weighted out-degrees, ties by node id."""
     deg = graph_out_degrees(spark, root)

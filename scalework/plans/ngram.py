@@ -70,6 +70,23 @@ def ngram_neighbor_counts(spark: SparkSession, root: str) -> DataFrame:
     return sim.neighbor_counts(ngram_cooccurrence_pairs(spark, root))
 
 
+def ngram_neighbor_extremes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words with the most and the ten with the fewest distinct neighbours (ties by word).
+
+    Each end is a take-ordered limit, which keeps ten rows per task before
+    the final merge; no full sort of the words is made.
+    """
+    counts = ngram_neighbor_counts(spark, root).cache()
+    try:
+        top = extremes(counts, [F.col("neighbors").desc(), F.col("word").asc()], 10).collect()
+        bottom = extremes(counts, [F.col("neighbors").asc(), F.col("word").asc()], 10).collect()
+    finally:
+        counts.unpersist()
+    rows = [("top", i + 1, r["word"], r["neighbors"]) for i, r in enumerate(top)]
+    rows += [("bottom", i + 1, r["word"], r["neighbors"]) for i, r in enumerate(bottom)]
+    return spark.createDataFrame(rows, "end string, position int, word string, neighbors bigint")
+
+
 def vocabulary(spark: SparkSession, root: str) -> DataFrame:
     counts = ngram_weighted_word_counts(spark, root)
     return sim.select_vocabulary(counts, STOPWORDS, VOCAB_SIZE, BASIS_SIZE)

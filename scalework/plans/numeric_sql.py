@@ -118,6 +118,12 @@ SELECT src AS node_id, CAST(sum(weight) AS BIGINT) AS out_degree, CAST(count(DIS
 FROM edges GROUP BY src
 """
 
+GRAPH_IN_DEGREES = f"""
+WITH {EDGES}
+SELECT dst AS node_id, CAST(sum(weight) AS BIGINT) AS in_degree, CAST(count(DISTINCT src) AS BIGINT) AS sources
+FROM edges GROUP BY dst
+"""
+
 GRAPH_TOP_OUT_DEGREES = f"""
 WITH d AS ({GRAPH_OUT_DEGREES})
 SELECT CAST(row_number() OVER (ORDER BY out_degree DESC, node_id) AS INTEGER) AS position, node_id, out_degree
@@ -187,6 +193,7 @@ REFERENCE = {
     "graph_edges": GRAPH_EDGES,
     "graph_node_summary": GRAPH_NODE_SUMMARY,
     "graph_out_degrees": GRAPH_OUT_DEGREES,
+    "graph_in_degrees": GRAPH_IN_DEGREES,
     "graph_top_out_degrees": GRAPH_TOP_OUT_DEGREES,
     "graph_transition_probabilities": GRAPH_TRANSITION_PROBABILITIES,
     "pagerank_weighted": PAGERANK_WEIGHTED,

@@ -222,6 +222,17 @@ WITH p AS ({NGRAM_COOCCURRENCE_PAIRS}), b AS (SELECT word_a AS word FROM p UNION
 SELECT word, CAST(count(*) AS BIGINT) AS neighbors FROM b GROUP BY word
 """
 
+NGRAM_NEIGHBOR_EXTREMES = f"""
+WITH n AS ({NGRAM_NEIGHBOR_COUNTS})
+SELECT * FROM (
+  SELECT 'top' AS "end", CAST(row_number() OVER (ORDER BY neighbors DESC, word) AS INTEGER) AS position, word, neighbors
+  FROM n QUALIFY position <= 10)
+UNION ALL
+SELECT * FROM (
+  SELECT 'bottom', CAST(row_number() OVER (ORDER BY neighbors ASC, word) AS INTEGER) AS position, word, neighbors
+  FROM n QUALIFY position <= 10)
+"""
+
 STOPWORDS_SQL = ("'the', 'of', 'and', 'a', 'to', 'in', 'is', 'was', 'it', 'for', 'on', 'that', 'with', 'as', 'by', "
                  "'at', 'be', 'this', 'from', 'or', 'an', 'are', 'but', 'not', 'we'")
 
@@ -313,6 +324,7 @@ REFERENCE = {
     "ngram_word_extremes": NGRAM_WORD_EXTREMES,
     "ngram_cooccurrence_pairs": NGRAM_COOCCURRENCE_PAIRS,
     "ngram_neighbor_counts": NGRAM_NEIGHBOR_COUNTS,
+    "ngram_neighbor_extremes": NGRAM_NEIGHBOR_EXTREMES,
     "ngram_vocabulary": NGRAM_VOCABULARY,
     "ngram_stripes": NGRAM_STRIPES,
     "ngram_synonyms": NGRAM_SYNONYMS,

@@ -50,6 +50,12 @@ def test_integer_forest(spark, sf001):
     assert row["model"] == "forest_int" and row["auroc"] > 0.60
 
 
+def test_integer_boosted(spark, sf001):
+    row = click.click_boosted_integer_features(spark, sf001).first()
+    assert row["model"] == "boosted_int" and row["auroc"] > 0.60
+    assert row["log_loss"] < _constant_log_loss(spark, sf001)
+
+
 def test_depth_sweep(spark, sf001):
     rows = click.click_tree_depth_sweep(spark, sf001).collect()
     assert [r["setting"] for r in rows] == list(range(1, 16))
