@@ -46,6 +46,23 @@ def _map_lit(pairs: dict, value_type: str) -> Column:
     return F.expr(f"map_from_arrays(array({keys}), array({vals}))")
 
 
+def lookup(col: Column, pairs: dict, missing, default, value_type: str) -> Column:
+    """``pairs[col]``, ``missing`` when ``col`` is NULL, ``default`` for any other value.
+
+    The column is read once: NULL is looked up as the key ``''`` when no
+    real value is ``''``. Every extra reference to a column repeats its
+    upstream expression in the generated code, and a wide projection of
+    repeated references grows past the size the JIT compiles, which makes
+    the whole scan stage several times slower.
+    """
+    if "" in pairs:
+        found = F.element_at(_map_lit(pairs, value_type), col)
+        return F.when(col.isNull(), F.lit(missing)).otherwise(F.coalesce(found, F.lit(default)))
+    keyed = dict(pairs)
+    keyed[""] = missing
+    return F.coalesce(F.element_at(_map_lit(keyed, value_type), F.coalesce(col, F.lit(""))), F.lit(default))
+
+
 # -- numeric columns ---------------------------------------------------------
 
 def fit_imputer(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -158,9 +175,8 @@ class CategoryBuckets:
 
     def bucket(self, col: str) -> Column:
         """The capped bucket of each value of ``col``; unseen values go to RARE."""
-        found = F.element_at(_map_lit(self.kept.get(col, {}), "int"), F.col(col))
-        miss = self.missing.get(col, RARE)
-        return F.when(F.col(col).isNull(), F.lit(miss)).otherwise(F.coalesce(found, F.lit(RARE))).cast("int")
+        kept = self.kept.get(col, {})
+        return lookup(F.col(col), kept, self.missing.get(col, RARE), RARE, "int").cast("int")
 
 
 def fit_target_encoder(df: DataFrame, cols: Sequence[str], buckets: CategoryBuckets,
@@ -205,9 +221,7 @@ class FeatureModel:
             rare = enc.get(RARE, self.click_rate)
             direct = {v: enc.get(b, rare) for v, b in self.buckets.kept.get(c, {}).items()}
             missing = enc.get(self.buckets.missing.get(c, RARE), rare)
-            looked = F.element_at(_map_lit(direct, "double"), F.col(c))
-            out.append(F.when(F.col(c).isNull(), F.lit(float(missing)))
-                       .otherwise(F.coalesce(looked, F.lit(float(rare)))).alias(c))
+            out.append(lookup(F.col(c), direct, float(missing), float(rare), "double").alias(c))
         return out
 
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

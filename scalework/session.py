@@ -12,6 +12,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Session settings the jobs are tuned for; none of them changes a result.
+# Adaptive execution re-plans joins and shuffle partition counts from the
+# sizes it measures and splits skewed join partitions. The method-size limit
+# makes Spark give up whole-stage code generation for a stage whose fused
+# method would be too large for the JVM's JIT (8000 bytes of bytecode):
+# the wide feature projections of the click jobs otherwise run as
+# uncompiled bytecode, several times slower.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session, without a trailing slash.

@@ -14,6 +14,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from scalework.session import RECOMMENDED_SETTINGS
+
 
 sys.path.insert(0, os.path.dirname(__file__))
 
@@ -21,8 +23,11 @@ sys.path.insert(0, os.path.dirname(__file__))
 @pytest.fixture(scope="session")
 def spark():
     shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    builder = SparkSession.builder
+    for key, value in RECOMMENDED_SETTINGS.items():
+        builder = builder.config(key, value)
     session = (
-        SparkSession.builder.master("local[*]")
+        builder.master("local[*]")
         .appName("scalework-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
