@@ -162,7 +162,7 @@ def _candidates(postings: DataFrame, t: float, block_size: int) -> DataFrame:
     return pairs.select("a", "b")
 
 
-def top_jaccard(sets: DataFrame, item: str, tokens: str, k: int = 10, start: float = 0.5,
+def top_jaccard(sets: DataFrame, item: str, tokens: str, k: int = 10, start: float = 0.9,
                 block_size: int = 2000) -> DataFrame:
     """The k pairs with the highest Jaccard similarity, ties by (a, b); exact.
 
@@ -170,6 +170,8 @@ def top_jaccard(sets: DataFrame, item: str, tokens: str, k: int = 10, start: flo
     reach it are generated, then verified exactly. If fewer than k verified
     pairs reach the threshold it is halved and the search repeats; below
     1/1000 the whole index is used, which covers every pair sharing a word.
+    A high start keeps the prefixes short (a tenth of each set at 0.9), and
+    corpora with near copies find their top pairs in that first round.
     """
     base = sets.select(F.col(item).alias("item"), F.array_distinct(F.col(tokens)).alias("_s")).where(F.size("_s") > 0)
     base = base.cache()

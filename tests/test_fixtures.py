@@ -289,3 +289,28 @@ def test_moment_descent_matches_repeated_scans(spark):
     for h in hist:
         w = lin.gradient_step(df, feats, F.col("y"), w, 0.1)
         assert list(h["weights"]) == pytest.approx(list(w), abs=1e-10)
+
+
+@pytest.mark.parametrize("k", [1, 7, 40])
+def test_top_jaccard_equals_brute_force(spark, k):
+    rng = np.random.default_rng(11)
+    vocab = [f"w{i}" for i in range(60)]
+    docs = []
+    for i in range(80):
+        size = int(rng.integers(1, 25))
+        docs.append((f"d{i:03d}", " ".join(rng.choice(vocab, size=size))))
+    docs.append(("d900", docs[3][1]))
+    docs.append(("d901", docs[3][1] + " w59"))
+    sets = spark.createDataFrame(docs, "doc_id string, text string").select("doc_id", space_tokens("text").alias("t"))
+    words = {d: set(t.split(" ")) for d, t in docs}
+    scored = []
+    ids = sorted(words)
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            shared = len(words[a] & words[b])
+            if shared:
+                scored.append((-shared / len(words[a] | words[b]), a, b))
+    expected = [(a, b) for _, a, b in sorted(scored)[:k]]
+    got = [(r["a"], r["b"]) for r in sim.top_jaccard(sets, "doc_id", "t", k=k).orderBy(
+        F.col("jaccard").desc(), "a", "b").collect()]
+    assert got == expected
