@@ -233,6 +233,28 @@ class FeatureModel:
         for name, t in self.tables.items():
             t.write.mode("errorifexists").parquet(f"{path}/{name}")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, numeric: Sequence[str],
+             categorical: Sequence[str]) -> FeatureModel:
+        """The chain stored by ``save``, for the given feature columns in that order.
+
+        Every stored table is model-sized (one row per numeric column, at
+        most ``max_index + 2`` rows per category column), so it is read
+        back to the driver whole.
+        """
+        tables = {name: spark.read.parquet(f"{path}/{name}")
+                  for name in ("imputer", "scaler", "index", "encoding", "click_rate")}
+        means = {r["column_name"]: r["mean"] for r in tables["imputer"].collect()}
+        scale = {r["column_name"]: (r["mean"], r["stddev"]) for r in tables["scaler"].collect()}
+        buckets = CategoryBuckets.from_index(tables["index"])
+        encoding: dict[str, dict[int, float]] = {}
+        for r in tables["encoding"].collect():
+            encoding.setdefault(r["column_name"], {})[r["capped_index"]] = r["mean_label"]
+        rate = tables["click_rate"].first()["click_rate"]
+        return cls(list(numeric), list(categorical), {c: means.get(c) for c in numeric},
+                   {c: scale.get(c, (None, None)) for c in numeric}, buckets, encoding,
+                   float(rate) if rate is not None else 0.0, tables)
+
 
 def fit_features(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
                  label: str = "label", max_index: int = 100) -> FeatureModel:

@@ -69,6 +69,29 @@ def node_table(lines: DataFrame, edges: DataFrame, node: str = "node_id") -> Dat
         "node_id", F.col("_has_out").isNull().alias("dangling"))
 
 
+def weighted_edges(pairs: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(src, dst, weight) from one row per link occurrence: weight = occurrences of the pair.
+
+    The count combines map-side, so a pair repeated a billion times is one
+    partial row per task.
+    """
+    return pairs.groupBy(F.col(src).alias("src"), F.col(dst).alias("dst")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("weight"))
+
+
+def adjacency_lists(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node_id, neighbors): sorted (dst, weight) list of every node, empty for dangling nodes.
+
+    A node's list holds its own out-links, so it is no larger than the
+    input line it was parsed from.
+    """
+    lists = edges.groupBy(F.col("src").alias("node_id")).agg(
+        F.array_sort(F.collect_list(F.struct("dst", "weight"))).alias("_n"))
+    empty = F.array().cast("array<struct<dst:bigint,weight:bigint>>")
+    return nodes.select("node_id").join(lists, "node_id", "left").select(
+        "node_id", F.coalesce(F.col("_n"), empty).alias("neighbors"))
+
+
 # -- statistics ---------------------------------------------------------------
 
 def out_degrees(edges: DataFrame) -> DataFrame:

@@ -314,3 +314,14 @@ def test_top_jaccard_equals_brute_force(spark, k):
     got = [(r["a"], r["b"]) for r in sim.top_jaccard(sets, "doc_id", "t", k=k).orderBy(
         F.col("jaccard").desc(), "a", "b").collect()]
     assert got == expected
+
+
+def test_weighted_edges_and_adjacency_lists(spark):
+    pairs = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 1), (3, 3), (1, 2)], "src long, dst long")
+    edges = g.weighted_edges(pairs)
+    assert sorted(tuple(r) for r in edges.collect()) == [(1, 2, 3), (1, 3, 1), (2, 1, 1), (3, 3, 1)]
+    lines = spark.createDataFrame([(1,), (2,), (3,), (4,)], "node_id long")
+    nodes = g.node_table(lines, edges)
+    lists = {r["node_id"]: [(n["dst"], n["weight"]) for n in r["neighbors"]]
+             for r in g.adjacency_lists(nodes, edges).collect()}
+    assert lists == {1: [(2, 3), (3, 1)], 2: [(1, 1)], 3: [(3, 1)], 4: []}

@@ -11,8 +11,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from scalework.operators import features as feat
 from scalework.plans import click, graph, ngram, wine
-from scalework.sources.click import FEATURE_COLS, INT_COLS, CAT_COLS, RAW_COLS, ingest_click_log
+from scalework.sources.click import FEATURE_COLS, INT_COLS, CAT_COLS, RAW_COLS, ingest_click_log, read_click_log
 from scalework.sources.tables import read_table
 from scalework.streaming.ingest import IngestFolders, ingest_incrementally, read_ingested
 
@@ -343,3 +344,17 @@ def test_power_iteration_matches_numpy(spark, sf001):
     got = {row["node_id"]: row for row in graph.graph_power_iteration(spark, sf001).collect()}
     assert next(iter(got.values()))["steps"] == steps
     assert np.allclose([got[v]["value"] for v in nodes], x, atol=1e-12)
+
+
+def test_feature_model_round_trip(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    typed = click.typed_log(spark, odd)
+    model = feat.fit_features(typed, INT_COLS, CAT_COLS, "label")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "features")
+    model.save(path)
+    loaded = feat.FeatureModel.load(spark, path, INT_COLS, CAT_COLS)
+    test = read_click_log(spark, odd, "click_test")
+    a = model.transform(test).toPandas()
+    b = loaded.transform(test).toPandas()
+    assert list(a.columns) == list(b.columns) == INT_COLS + CAT_COLS
+    pd.testing.assert_frame_equal(a, b)
