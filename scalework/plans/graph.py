@@ -66,6 +66,13 @@ def graph_in_degrees(spark: SparkSession, root: str) -> DataFrame:
     return g.in_degrees(edges)
 
 
+def graph_adjacency_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Every node with its out-link targets and their weights, in target order; empty when dangling."""
+    lines, edges, _ = _graph(spark, root)
+    lists = g.adjacency_lists(g.node_table(lines, edges), edges)
+    return lists.select("node_id", F.col("neighbors.dst").alias("targets"), F.col("neighbors.weight").alias("weights"))
+
+
 def graph_top_out_degrees(spark: SparkSession, root: str) -> DataFrame:
     """The ten largest weighted out-degrees, ties by node id."""
     deg = graph_out_degrees(spark, root)

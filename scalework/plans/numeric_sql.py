@@ -124,6 +124,14 @@ SELECT dst AS node_id, CAST(sum(weight) AS BIGINT) AS in_degree, CAST(count(DIST
 FROM edges GROUP BY dst
 """
 
+GRAPH_ADJACENCY_LISTS = f"""
+WITH {EDGES},
+lists AS (SELECT src AS node_id, list(dst ORDER BY dst) AS targets, list(weight ORDER BY dst) AS weights
+          FROM edges GROUP BY src)
+SELECT n.node_id, coalesce(l.targets, []::BIGINT[]) AS targets, coalesce(l.weights, []::BIGINT[]) AS weights
+FROM nodes n LEFT JOIN lists l USING (node_id)
+"""
+
 GRAPH_TOP_OUT_DEGREES = f"""
 WITH d AS ({GRAPH_OUT_DEGREES})
 SELECT CAST(row_number() OVER (ORDER BY out_degree DESC, node_id) AS INTEGER) AS position, node_id, out_degree
@@ -194,6 +202,7 @@ REFERENCE = {
     "graph_node_summary": GRAPH_NODE_SUMMARY,
     "graph_out_degrees": GRAPH_OUT_DEGREES,
     "graph_in_degrees": GRAPH_IN_DEGREES,
+    "graph_adjacency_lists": GRAPH_ADJACENCY_LISTS,
     "graph_top_out_degrees": GRAPH_TOP_OUT_DEGREES,
     "graph_transition_probabilities": GRAPH_TRANSITION_PROBABILITIES,
     "pagerank_weighted": PAGERANK_WEIGHTED,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scalework.functions.text import join_text, regex_tokens, space_tokens
 from scalework.operators import bayes
 from scalework.operators import metrics as met
-from scalework.operators.ranking import top_k_per_group
+from scalework.operators.ranking import partitioned_sort, top_k_per_group, with_position
 from scalework.operators.sampling import ordered_split
 from scalework.operators.text import class_word_count, word_count
 from scalework.session import run_dir
@@ -84,6 +84,24 @@ def spam_class_word_counts(spark: SparkSession, root: str) -> DataFrame:
     return class_word_count(documents(spark, root), doc_tokens(), "label")
 
 
+def spam_class_sorted_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every word a class uses, numbered within its class by descending count (ties by word).
+
+    Positions come from a distributed sort with per-partition offsets, so a
+    class with millions of words is never numbered inside one task. The
+    report is also written as tab-separated text partitioned by class, each
+    part sorted by descending count: the secondary-sort layout.
+    """
+    counts = class_word_count(documents(spark, root), doc_tokens(), "label").where(F.col("count") > 0)
+    ranked = with_position(counts, [F.col("label").asc(), F.col("count").desc(), F.col("word").asc()],
+                           position="position", group=["label"])
+    ranked = ranked.select("label", F.col("position").cast("int").alias("position"), "word", "count")
+    dst = f"{run_dir(spark, 'spam_class_sorted_counts')}/by_class"
+    (partitioned_sort(ranked, ["label"], [F.col("count").desc(), F.col("word").asc()])
+     .select("word", "count", "label").write.partitionBy("label").option("sep", "\t").csv(dst))
+    return ranked
+
+
 def spam_top_words_per_class(spark: SparkSession, root: str) -> DataFrame:
     """Ten most frequent words of each class, ties by word."""
     counts = class_word_count(documents(spark, root), doc_tokens(), "label").where(F.col("count") > 0)

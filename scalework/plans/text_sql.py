@@ -43,6 +43,13 @@ SELECT w.word, CAST(l.label AS INTEGER) AS label, CAST(coalesce(c.n, 0) AS BIGIN
 FROM words w CROSS JOIN labels l LEFT JOIN c ON c.word = w.word AND c.label = l.label
 """
 
+SPAM_CLASS_SORTED_COUNTS = f"""
+WITH {DOC_TOKENS}, c AS (SELECT label, word, count(*) AS n FROM occ GROUP BY ALL)
+SELECT CAST(label AS INTEGER) AS label, CAST(row_number() OVER (PARTITION BY label ORDER BY n DESC, word) AS INTEGER) AS position,
+       word, CAST(n AS BIGINT) AS count
+FROM c
+"""
+
 SPAM_TOP_WORDS_PER_CLASS = f"""
 WITH {DOC_TOKENS}, c AS (SELECT label, word, count(*) AS n FROM occ GROUP BY ALL)
 SELECT CAST(label AS INTEGER) AS label, CAST(row_number() OVER (PARTITION BY label ORDER BY n DESC, word) AS INTEGER) AS position,
@@ -308,6 +315,7 @@ REFERENCE = {
     "spam_corpus_counts": SPAM_CORPUS_COUNTS,
     "spam_class_word_counts": SPAM_CLASS_WORD_COUNTS,
     "spam_top_words_per_class": SPAM_TOP_WORDS_PER_CLASS,
+    "spam_class_sorted_counts": SPAM_CLASS_SORTED_COUNTS,
     "spam_nb_train": SPAM_NB_TRAIN,
     "spam_nb_train_unsmoothed": SPAM_NB_TRAIN_UNSMOOTHED,
     "spam_nb_classify": SPAM_NB_CLASSIFY,
