@@ -326,6 +326,20 @@ def click_forest_size_sweep(spark: SparkSession, root: str) -> DataFrame:
     return _sweep_table(spark, "forest", "forest", rows)
 
 
+def click_forest_size_sweep_integer(spark: SparkSession, root: str) -> DataFrame:
+    """Depth-8 forests of 25 to 300 trees on the integer features only (missing as 0), one cached split."""
+    train, valid, _, split = prepared_split(spark, root, integer_only=True)
+    train, valid = train.cache(), valid.cache()
+    try:
+        grid = [{"max_depth": 8, "num_trees": n, "seed": MODEL_SEED} for n in (25, 50, 100, 200, 300)]
+        rows = sweep("forest", grid, train, valid, "num_trees")
+    finally:
+        train.unpersist()
+        valid.unpersist()
+        split.unpersist()
+    return _sweep_table(spark, "forest", "forest_int", rows)
+
+
 def click_predict_export(spark: SparkSession, root: str) -> DataFrame:
     """Tree fitted on the whole log scores click_test; one headed CSV of Id, Predicted.
 

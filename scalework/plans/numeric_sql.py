@@ -52,6 +52,13 @@ WINE_STANDARDIZE = f"WITH r AS ({REG})\n" + _union([
     f"SELECT '{c}' AS column_name, avg({c}) AS mean, stddev_pop({c}) AS stddev FROM r" for c in FEATURES])
 
 
+WINE_SCALED_VARIANTS = f"WITH r AS ({REG})\n" + _union(
+    [f"SELECT 'population' AS variant, '{c}' AS column_name, avg({c}) AS mean, stddev_pop({c}) AS stddev FROM r"
+     for c in FEATURES]
+    + [f"SELECT 'sample', '{c}', avg({c}), stddev_samp({c}) FROM r" for c in FEATURES]
+    + [f"SELECT 'sample_uncentred', '{c}', CAST(0.0 AS DOUBLE), stddev_samp({c}) FROM r" for c in FEATURES])
+
+
 def _z() -> str:
     stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in FEATURES)
     zs = ", ".join(f"CASE WHEN s.s_{c} = 0 THEN 0.0 ELSE (r.{c} - s.m_{c}) / s.s_{c} END AS {c}" for c in FEATURES)
@@ -202,6 +209,7 @@ REFERENCE = {
     "graph_node_summary": GRAPH_NODE_SUMMARY,
     "graph_out_degrees": GRAPH_OUT_DEGREES,
     "graph_in_degrees": GRAPH_IN_DEGREES,
+    "wine_scaled_variants": WINE_SCALED_VARIANTS,
     "graph_adjacency_lists": GRAPH_ADJACENCY_LISTS,
     "graph_top_out_degrees": GRAPH_TOP_OUT_DEGREES,
     "graph_transition_probabilities": GRAPH_TRANSITION_PROBABILITIES,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scalework.operators import features as feat
 from scalework.operators import linear as lin
 from scalework.operators import profile as prof
 from scalework.operators.ranking import rank_statistics
@@ -90,6 +91,22 @@ def wine_standardize(spark: SparkSession, root: str) -> DataFrame:
     return write_table(table, f"{run_dir(spark, 'wine_standardize')}/standardizer")
 
 
+def wine_scaled_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Centre and deviation of each feature under the three scaling variants, side by side.
+
+    ``population``: mean and population deviation; ``sample``: mean and
+    sample deviation; ``sample_uncentred``: no centring (centre 0) and the
+    sample deviation. Each variant is one aggregate over the regression rows.
+    """
+    rows = regression_rows(spark, root)
+    variants = {
+        "population": feat.fit_scaler(rows, FEATURES, ddof=0, impute=False),
+        "sample": feat.fit_scaler(rows, FEATURES, ddof=1, impute=False),
+        "sample_uncentred": feat.fit_scaler(rows, FEATURES, ddof=1, impute=False, center=False),
+    }
+    return union_tagged(variants, "variant", "string").select("variant", "column_name", "mean", "stddev")
+
+
 def _fit_moments(spark: SparkSession, root: str):
     rows, std = _standardized(spark, root)
     return lin.moments(rows, std.columns(), F.col(TARGET)), rows, std

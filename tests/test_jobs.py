@@ -51,6 +51,12 @@ def test_integer_forest(spark, sf001):
     assert row["model"] == "forest_int" and row["auroc"] > 0.60
 
 
+def test_integer_forest_sweep(spark, sf001):
+    rows = click.click_forest_size_sweep_integer(spark, sf001).collect()
+    assert [r["setting"] for r in rows] == [25, 50, 100, 200, 300]
+    assert all(r["model"] == "forest_int" and r["auroc"] > 0.60 and r["seconds"] > 0 for r in rows)
+
+
 def test_integer_boosted(spark, sf001):
     row = click.click_boosted_integer_features(spark, sf001).first()
     assert row["model"] == "boosted_int" and row["auroc"] > 0.60
