@@ -352,17 +352,16 @@ def information_gain(df: DataFrame, cols: Sequence[str], label: str = "label") -
     )
 
 
-def with_group_mean(df: DataFrame, value: str, by: str, name: str, max_broadcast_rows: int = 500_000) -> DataFrame:
+def with_group_mean(df: DataFrame, value: str, by: str, name: str) -> DataFrame:
     """Every row plus the mean of ``value`` over the rows sharing its ``by`` (NULL is a group).
 
     Instead of a window, whose partition for a heavy key would sit in one
     task, the means are a combined aggregate joined back on a null-safe key.
-    The means table is broadcast when a count shows it is small; otherwise a
-    shuffle join runs, where adaptive execution splits a heavy key's
-    partition across tasks.
+    The join strategy is chosen at run time by adaptive execution from the
+    measured size of the means: it broadcasts them when they are small and
+    otherwise runs a shuffle join whose heavy-key partitions it splits, so
+    the input is aggregated once, with no separate counting pass.
     """
     means = df.groupBy(by).agg(F.avg(F.col(value).cast("double")).alias(name)).withColumnRenamed(by, "_k")
-    n_keys = means.count()
-    side = F.broadcast(means) if n_keys <= max_broadcast_rows else means
-    out = df.join(side, df[by].eqNullSafe(side["_k"]), "left")
+    out = df.join(means, df[by].eqNullSafe(means["_k"]), "left")
     return out.drop("_k")
