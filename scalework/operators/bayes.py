@@ -65,13 +65,15 @@ def fit_naive_bayes(docs: DataFrame, tokens: Column, label: str = "label", smoot
 
 
 def predict(model: NaiveBayesModel, docs: DataFrame, tokens: Column, doc_id: str = "doc_id",
-            label: str = "label", classes=(0, 1), max_broadcast_words: int = 5_000_000) -> DataFrame:
+            label: str = "label", classes=(0, 1), max_broadcast_words: int = 1_000_000) -> DataFrame:
     """(doc_id, label, score_c..., prediction): log prior plus the sum of log probs.
 
     Tokens outside the model are skipped; log 0 is minus infinity, so a
     sum containing it is minus infinity. The class with the larger score
     wins; ties go to the first class. The word table is broadcast only when
-    a count shows it is small enough.
+    a count of the model shows at most ``max_broadcast_words`` words (about
+    40 bytes each); a larger model takes a shuffle join, where adaptive
+    execution splits the partitions of very frequent words.
     """
     lp = model.words.groupBy("word").agg(
         *[F.max(F.when(F.col(label) == c, log_prob("prob"))).alias(f"_lp{c}") for c in classes])
