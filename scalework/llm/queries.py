@@ -11,7 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scalework.llm import byte_bpe, decontamination, token_counts, token_files
+from scalework.llm import (byte_bpe, decontamination, fingerprints, main_text, near_duplicates, pseudonyms, secrets, token_counts,
+                           token_files, toxicity)
 from scalework.session import run_dir
 from scalework.sources.tables import read_table
 
@@ -44,3 +45,52 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = run_dir(spark, "token_files")
     token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), files)
     return token_files.read_documents(spark, files)
+
+
+def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with its personal data replaced, and how many values of each kind were looked at.
+
+    The key is read from PSEUDONYM_KEY. Without one a fixed key is used, which
+    links equal values but protects nothing from a reader of this code.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, pseudonym_key(), counts=True)
+
+
+def pseudonym_key() -> str:
+    return os.environ.get("PSEUDONYM_KEY", "not a secret")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a fixed quarter is held out from the labels that are learnt from."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = toxicity.score(docs, toxicity.training_rows(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, folder, "pages")
+    page = F.struct("page_id", "url").alias("page")
+    return main_text.extract(pages.select(page, "html"), "page").select("page.page_id", "page.url", "text", "n_chars")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the three basic kinds, a digest of their spans, and all spans as text."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    basic = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secrets.listed(basic), 256).alias("base_sha256"), secrets.listed(F.col("secrets")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document's are."""
+    return fingerprints.edit_check(read_table(spark, folder, "documents"))
+
+
+def document_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate component of every document, by runs of four words and a similarity of at least 0.8."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)
