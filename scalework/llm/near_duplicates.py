@@ -20,6 +20,7 @@ from scalework.session import cut_lineage
 COORDINATES = 32
 # Of 32 coordinates, two sets with a similarity of 0.8 agree on fewer than 12 about once in a million pairs.
 LEAST_MATCHES = 12
+PARITY_WORDS = 32
 _ODD = np.random.default_rng(20240229).integers(1, 2**63, (4, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
 
@@ -49,18 +50,27 @@ def signature(hashes: np.ndarray) -> list[int]:
     return (low >> np.uint64(32)).tolist()
 
 
+def parity(hashes: np.ndarray) -> list[int]:
+    """``PARITY_WORDS`` 64-bit words with a bit for each range of hashes: whether an odd number of a set's are in it.
+
+    Two sets differ in at least as many shingles as their parities differ in bits.
+    """
+    counts = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
+
+
 def sketch(docs: DataFrame, shingle_words: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Per document: ``n_shingles``, ``set_key`` (a digest of the whole set) and ``signature``; both null for an empty set."""
+    """Per document: ``n_shingles``, and, null for an empty set, ``set_key`` (a digest of the whole set), ``signature`` and ``parity``."""
     def start():
         def run(text: str | None) -> tuple:
             found = shingles(text, shingle_words)
             if not len(found):
-                return 0, None, None
-            return len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), signature(found)
+                return 0, None, None, None
+            return len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), signature(found), parity(found)
 
         return run
 
-    return map_texts(docs, id_column, text_column, start, "n_shingles long, set_key string, signature array<long>")
+    return map_texts(docs, id_column, text_column, start, "n_shingles long, set_key string, signature array<long>, parity array<long>")
 
 
 def posting_lists(classes: DataFrame) -> DataFrame:
@@ -131,7 +141,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     sketches = cut_lineage(sketch(texts, shingle_words, "id"))
     classes = cut_lineage(sketches.filter("set_key is not null and id is not null").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature")))
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"),
+        F.first("parity").alias("parity")))
     lists = posting_lists(classes).join(classes.select("id", "copies", "size"), "id")
     # The class with the most copies leads a list: edited copies are mostly made from it.
     leaders = lists.groupBy("list").agg(F.max(F.struct("copies", (-F.col("id")).alias("id"))).alias("top"), F.count("*").alias("n")).filter("n > 1")
@@ -145,7 +156,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     first = cut_lineage(compare(posted.filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), classes, sets, percent))
     found = connected(first.filter("link"))
 
-    second = compare(_open_pairs(posted, first, found, percent), classes, sets, percent)
+    second = compare(_open_pairs(posted, first, found, classes, percent), classes, sets, percent)
     more = cut_lineage(second.filter("link"))
     if not more.isEmpty():
         found = connected(first.filter("link").select("a", "b").unionByName(more.select("a", "b")))
@@ -155,22 +166,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))
 
 
-def _open_pairs(posted: DataFrame, compared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(posted: DataFrame, compared: DataFrame, found: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a list but no component and that the known similarities don't rule out.
 
     One side is always outside the component of the list's leader. Jaccard
     distance obeys the triangle inequality, so two classes whose distances to
-    the leader differ by more than the limit cannot be linked, and neither can
-    sets of too different sizes.
+    the leader differ by more than the limit cannot be linked. Neither can sets
+    whose parities show too many differences.
     """
     root = lambda name: found.select(F.col("id").alias(name), F.col("component").alias(f"{name}_root"))
     known = compared.select(F.col("a").alias("id"), F.col("b").alias("leader"), (1 - F.col("similarity")).alias("far"))
     rows = (posted.join(known, ["id", "leader"], "left").join(root("id"), "id", "left").join(root("leader"), "leader", "left")
             .select("list", "id", "size", F.when(F.col("id") == F.col("leader"), 0.0).otherwise(F.col("far")).alias("far"),
                     F.coalesce("id_root", "id").alias("root"), F.coalesce("leader_root", "leader").alias("main"), "leader"))
-    a = rows.filter("root != main").select("list", *[F.col(c).alias(f"a_{c}") for c in ("id", "size", "far", "root")])
-    b = rows.filter("id != leader").select("list", *[F.col(c).alias(f"b_{c}") for c in ("id", "size", "far", "root")])
+    open_lists = rows.filter("root != main").select("list").distinct()
+    words = [F.col("parity")[i].alias(f"p{i}") for i in range(PARITY_WORDS)]
+    rows = rows.join(open_lists, "list", "left_semi").join(classes.select("id", *words), "id")
+    side = lambda name: [F.col(c).alias(f"{name}_{c}") for c in ("id", "size", "far", "root", *(f"p{i}" for i in range(PARITY_WORDS)))]
+    a = rows.filter("root != main").select("list", *side("a"))
+    b = rows.filter("id != leader").select("list", *side("b"))
     apart = F.coalesce(F.abs(F.col("a_far") - F.col("b_far")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-    sizes = F.least("a_size", "b_size") * 100 >= F.greatest("a_size", "b_size") * percent
-    pairs = a.join(b, "list").filter((F.col("a_root") != F.col("b_root")) & apart & sizes)
+    # A similarity of p/100 leaves (100 - p) / (100 + p) of both sizes together as differences.
+    differences = F.expr(" + ".join(f"bit_count(a_p{i} ^ b_p{i})" for i in range(PARITY_WORDS)))
+    few = differences * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    pairs = a.join(b, "list").filter((F.col("a_root") != F.col("b_root")) & apart & few)
     return pairs.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct()
