@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dict of quoted decimal ids to positive integers, white space ignored,
-# e.g. {'2': 1, "5": 3}. An empty dict is valid.
+# e.g. {'2': 1, "5": 3}. An empty dict is valid. The repeated group is possessive:
+# without backtracking, lines of any length match in constant stack space.
 _ENTRY = r"""\s*(?:'[0-9]+'|"[0-9]+")\s*:\s*[0-9]+\s*"""
-WEIGHT_DICT = rf"^\s*\{{(?:{_ENTRY}(?:,{_ENTRY})*)?\}}\s*$"
+WEIGHT_DICT = rf"^\s*\{{(?:{_ENTRY}(?:,{_ENTRY})*+)?\}}\s*$"
 
 
 def _col(c: str | Column) -> Column:

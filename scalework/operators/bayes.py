@@ -65,23 +65,20 @@ def fit_naive_bayes(docs: DataFrame, tokens: Column, label: str = "label", smoot
 
 
 def predict(model: NaiveBayesModel, docs: DataFrame, tokens: Column, doc_id: str = "doc_id",
-            label: str = "label", classes=(0, 1), max_broadcast_words: int = 1_000_000) -> DataFrame:
+            label: str = "label", classes=(0, 1)) -> DataFrame:
     """(doc_id, label, score_c..., prediction): log prior plus the sum of log probs.
 
     Tokens outside the model are skipped; log 0 is minus infinity, so a
     sum containing it is minus infinity. The class with the larger score
-    wins; ties go to the first class. The word table is broadcast only when
-    a count of the model shows at most ``max_broadcast_words`` words (about
-    40 bytes each); a larger model takes a shuffle join, where adaptive
-    execution splits the partitions of very frequent words.
+    wins; ties go to the first class. Adaptive execution
+    broadcasts a small word table and splits the partitions of very frequent
+    words in the join with a large one.
     """
     lp = model.words.groupBy("word").agg(
         *[F.max(F.when(F.col(label) == c, log_prob("prob"))).alias(f"_lp{c}") for c in classes])
-    n_words = lp.count()
-    side = F.broadcast(lp) if n_words <= max_broadcast_words else lp
     occ = docs.select(doc_id, F.explode(tokens).alias("word")).groupBy(doc_id, "word").agg(
         F.count(F.lit(1)).cast("double").alias("_n"))
-    sums = occ.join(side, "word").groupBy(doc_id).agg(
+    sums = occ.join(lp, "word").groupBy(doc_id).agg(
         *[F.sum(F.col("_n") * F.col(f"_lp{c}")).alias(f"_s{c}") for c in classes])
     priors = {r[label]: r["prior"] for r in model.priors.collect()}
     scored = docs.select(doc_id, label).join(sums, doc_id, "left")

@@ -279,9 +279,11 @@ def fit_features(train: DataFrame, numeric: Sequence[str], categorical: Sequence
                                    "column_name string, mean double, stddev double")
     index = fit_kept_buckets(train, categorical, max_index=max_index).cache()
     buckets = CategoryBuckets.from_index(index)
-    encoder = fit_target_encoder(train, categorical, buckets, label)
+    fitted = fit_target_encoder(train, categorical, buckets, label)
+    rows = fitted.collect()  # at most max_index + 2 buckets per column
+    encoder = spark.createDataFrame(rows, fitted.schema)
     encoding: dict[str, dict[int, float]] = {}
-    for r in encoder.collect():
+    for r in rows:
         encoding.setdefault(r["column_name"], {})[r["capped_index"]] = r["mean_label"]
     tables = {
         "imputer": imputer,

@@ -21,7 +21,7 @@ _ID = r"""['"]([0-9]+)['"]"""
 _ENTRY_RE = rf"""{_ID}\s*:\s*([0-9]+)"""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -164,7 +164,7 @@ def iterate_ranks(
     """
     nodes = nodes.select("node_id", "dangling").persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
-    parts = max(1, spark.sparkContext.defaultParallelism)
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     edges = _static_edges(transitions, parts)
     trace: list[tuple[int, float, float]] = []
 
@@ -175,7 +175,7 @@ def iterate_ranks(
         return spark.read.parquet(path(t))
 
     try:
-        if _exists(spark, f"{path(0)}/_SUCCESS"):
+        if path_exists(spark, f"{path(0)}/_SUCCESS"):
             ranks = load(0)
         else:
             nodes.select("node_id", "dangling", F.lit(float(init)).alias("rank")).write.mode("overwrite").parquet(path(0))
@@ -190,7 +190,7 @@ def iterate_ranks(
 
         _, mass = masses(ranks)
         for t in range(1, max_steps + 1):
-            if not _exists(spark, f"{path(t)}/_SUCCESS"):
+            if not path_exists(spark, f"{path(t)}/_SUCCESS"):
                 contrib = (edges.join(ranks.select(F.col("node_id").alias("src"), "rank"), "src")
                            .groupBy(F.col("dst").alias("node_id"))
                            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))

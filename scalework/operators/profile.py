@@ -91,11 +91,11 @@ def profile(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -
 
 
 def profile_approx(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-                   lg_k: int = 12, accuracy: int = 10000) -> DataFrame:
+                   lg_k: int = 14, accuracy: int = 10000) -> DataFrame:
     """Exact present/missing counts, sketched distinct counts and medians, one pass.
 
     Distinct counts use an HLL sketch (exact while a column has few values,
-    about 1.6% error at ``lg_k=12``); medians use ``percentile_approx`` with
+    about 0.8% error at ``lg_k=14``); medians use ``percentile_approx`` with
     rank error at most ``1 / accuracy`` of the values, and return a value
     that occurs in the data.
     """

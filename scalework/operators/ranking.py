@@ -39,8 +39,12 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], k
 
 
 def partitioned_sort(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Secondary sort: hash partition by ``by``, then sort each partition."""
-    return df.repartition(*by).sortWithinPartitions(*by, *order)
+    """Secondary sort: rows ordered within each value of ``by``, over as many tasks as the data needs.
+
+    Tasks hold ranges of ``by`` and ``order`` together, so a few large groups
+    are shared by many tasks; a group's parts follow each other.
+    """
+    return df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
 
 
 def with_position(df: DataFrame, order: Sequence[Column], position: str = "position",

@@ -1,10 +1,8 @@
 """Repeatable sampling and splitting.
 
-Draws come from ``rand(seed)``, which Spark seeds per input partition. For a
-table scanned from files the partitions and their row order are fixed by the
-files and the split size, so the same seed and input give the same rows, a
-retried task redraws the same values, and repeated rows get independent
-draws. Placement never looks at a column value.
+A row's draw is a hash of the seed, the row's content and, for repeated rows,
+the number of the copy. It depends neither on the partitions nor on the number
+of cores, and copies are drawn independently of each other.
 """
 
 from __future__ import annotations
@@ -17,9 +15,30 @@ from pyspark.sql import functions as F
 from scalework.operators.ranking import with_position
 
 
+_COPIES_PER_TASK = 100_000
+
+
+def with_draw(df: DataFrame, seed: int, name: str = "_u") -> DataFrame:
+    """Add a uniform draw from [0, 1) to every row.
+
+    Repeated rows are counted first and then dealt out again, in numbered
+    blocks, so that no task holds all copies of a very frequent row.
+    """
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    last = F.floor((F.col("_n") - 1) / _COPIES_PER_TASK)
+    blocks = lambda rows: rows.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    dealt = blocks(counted.filter(last == 0)).unionByName(
+        blocks(counted.filter(last > 0)).repartition("_block", F.xxhash64(*columns)))
+    start = F.col("_block") * _COPIES_PER_TASK
+    copies = dealt.withColumn("_copy", F.explode(F.sequence(start, F.least(start + _COPIES_PER_TASK, F.col("_n")) - 1)))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("_copy"), *columns), 11) / F.lit(float(2**53))
+    return copies.select(*columns, draw.alias(name))
+
+
 def sample_fraction(df: DataFrame, p: float, seed: int) -> DataFrame:
     """Bernoulli sample: each row kept independently with probability ``p``."""
-    return df.where(F.rand(seed) < p)
+    return with_draw(df, seed).where(F.col("_u") < p).drop("_u")
 
 
 def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
@@ -28,15 +47,14 @@ def sample_n(df: DataFrame, n: int, seed: int) -> DataFrame:
     The rows with the ``n`` smallest draws: a take-ordered limit keeps at most
     n rows per map task, so the table is never sorted whole.
     """
-    return df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
+    return with_draw(df, seed).orderBy("_u").limit(n).drop("_u")
 
 
 def random_split(df: DataFrame, weights: Sequence[float], seed: int, labels: Sequence[str],
                  name: str = "split") -> DataFrame:
     """Tag every row with one of ``labels``, drawn with probabilities ``weights``."""
     total = float(sum(weights))
-    u = F.rand(seed)
-    drawn = df.withColumn("_u", u)
+    drawn = with_draw(df, seed)
     expr = None
     edge = 0.0
     for w, label in list(zip(weights, labels))[:-1]:
@@ -50,19 +68,19 @@ def random_split(df: DataFrame, weights: Sequence[float], seed: int, labels: Seq
 
 def assign_folds(df: DataFrame, k: int, seed: int, name: str = "fold") -> DataFrame:
     """Tag every row with a fold 0..k-1, uniformly and repeatably."""
-    return df.withColumn(name, F.least(F.floor(F.rand(seed) * k).cast("int"), F.lit(k - 1)))
+    return with_draw(df, seed).withColumn(name, F.least(F.floor(F.col("_u") * k).cast("int"), F.lit(k - 1))).drop("_u")
 
 
 def ordered_split(df: DataFrame, key: str, share: float, part: str = "part",
                   first: str = "train", rest: str = "test") -> DataFrame:
     """The first ``floor(share * n)`` rows by unique ``key`` are ``first``, the rest ``rest``.
 
-    Positions come from a distributed sort (``with_position``), so no step
-    holds all keys in one task.
+    Only the keys are sorted, across all tasks, to find the last one of the
+    first part; the rows themselves are never moved.
     """
     n = df.count()
     n_first = (n * round(share * 1_000_000)) // 1_000_000
-    ranked = with_position(df, [F.col(key).asc()], position="_pos")
-    return ranked.withColumn(
-        part, F.when(F.col("_pos") <= n_first, F.lit(first)).otherwise(F.lit(rest))
-    ).drop("_pos")
+    ranked = with_position(df.select(key), [F.col(key).asc()], position="_pos")
+    boundary = ranked.filter(F.col("_pos") == n_first).first()
+    in_first = F.col(key) <= boundary[key] if boundary else F.lit(False)
+    return df.withColumn(part, F.when(in_first, F.lit(first)).otherwise(F.lit(rest)))

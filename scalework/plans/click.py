@@ -402,6 +402,6 @@ def click_ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
     source = table_path(root, "click_train")
     key = hashlib.sha1(source.encode()).hexdigest()[:16]
     folders = IngestFolders.under(f"{shared_dir(spark)}/scalework/click_ingest_incremental/{key}")
-    ingest_incrementally(spark, source + "*", folders, files_per_batch=1)
+    ingest_incrementally(spark, source + "*", folders)
     typed, _ = read_ingested(spark, folders)
     return typed

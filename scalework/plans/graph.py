@@ -2,19 +2,24 @@
 
 Nodes are every listed node and every target; a node without out-edges is
 dangling. Iterative jobs keep their per-step state in a folder of the
-shared store named after the input and the settings, so rerunning a
-stopped job resumes from its last finished step.
+shared store named after the input's files and the settings, so rerunning a
+stopped job resumes from its last finished step. Changed input, or a run that
+has finished, starts afresh.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scalework.functions.maps import weight_map
 from scalework.operators import graph as g
 from scalework.operators.ranking import extremes
+from scalework.operators.sampling import sample_n
 from scalework.session import run_dir, shared_dir
 from scalework.sources.tables import read_table, table_path, write_table
 
@@ -28,10 +33,22 @@ def _graph(spark: SparkSession, root: str):
     return lines, edges, bad
 
 
-def state_dir(spark: SparkSession, root: str, job: str, **settings) -> str:
-    """Stable folder for a job's iteration state: same input and settings, same folder."""
-    key = hashlib.sha1(repr((table_path(root, "link_lists"), sorted(settings.items()))).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/scalework/{job}/state-{key}"
+@contextmanager
+def iteration_state(spark: SparkSession, root: str, job: str, **settings) -> Iterator[str]:
+    """Folder for a job's finished steps: that of a stopped run over the same files and settings, or a new one.
+
+    The files are told apart by name, size and time of change. When the block
+    ends without an error the run is marked as finished and not used again.
+    """
+    source = table_path(root, "link_lists")
+    files = spark.read.format("binaryFile").load(source).select("path", "length", "modificationTime")  # reads no content
+    identity = files.agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    key = hashlib.sha1(repr((source, tuple(identity), sorted(settings.items()))).encode()).hexdigest()[:16]
+    base, run = f"{shared_dir(spark)}/scalework/{job}/state-{key}", 0
+    while g.path_exists(spark, f"{base}/run-{run}/finished/_SUCCESS"):
+        run += 1
+    yield f"{base}/run-{run}"
+    spark.range(1).write.parquet(f"{base}/run-{run}/finished")
 
 
 def graph_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -81,6 +98,42 @@ def graph_top_out_degrees(spark: SparkSession, root: str) -> DataFrame:
                                  "position int, node_id bigint, out_degree bigint")
 
 
+def graph_degree_summary(spark: SparkSession, root: str, n: int = 1000, seed: int = 0) -> DataFrame:
+    """Degree report: the ten largest out-degrees, their mean and their whole distribution.
+
+    Covers the listed pages whose line parses, dangling ones included. A
+    repeatable sample of ``n`` pages with their degrees is written beside it.
+    """
+    weights = F.map_values(weight_map("links"))
+    degree = F.aggregate(weights, F.lit(0).cast("bigint"), lambda total, w: total + w)
+    listed = (read_table(spark, root, "link_lists").select("node_id", degree.alias("degree")).filter("degree is not null")
+              .groupBy("node_id").agg(F.max("degree").alias("degree")))
+    sample_n(listed, n, seed).write.parquet(f"{run_dir(spark, 'graph_degree_summary')}/sample")
+    place = lambda *order: F.row_number().over(Window.orderBy(*order)).alias("position")
+    value = F.col("degree").cast("double").alias("value")
+    largest = extremes(listed, [F.col("degree").desc(), F.col("node_id").asc()], 10)
+    top = largest.select(F.lit("top").alias("part"), place(F.col("degree").desc(), "node_id"), "node_id", value, F.lit(1).cast("bigint").alias("pages"))
+    no_id = F.lit(None).cast("bigint").alias("node_id")
+    mean = listed.agg(F.avg("degree").alias("value"), F.count("*").alias("pages")).select(
+        F.lit("mean").alias("part"), F.lit(1).alias("position"), no_id, "value", "pages")
+    # One row per distinct degree: a small table, however many pages there are.
+    spread = listed.groupBy("degree").agg(F.count("*").alias("pages")).select(
+        F.lit("distribution").alias("part"), place("degree"), no_id, value, "pages")
+    return top.unionByName(mean).unionByName(spread)
+
+
+def graph_page_sample(spark: SparkSession, root: str, share: float = 0.05, seed: int = 0) -> DataFrame:
+    """A repeatable ``share`` of all pages with all their links, as a small graph for trial runs.
+
+    Whether a page is kept depends on its id and the seed alone, so new pages
+    and changed links leave the choice among the others as it was.
+    """
+    lines, edges, _ = _graph(spark, root)
+    kept = lambda c: F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(c)), 11) / F.lit(float(2**53)) < share
+    lists = g.adjacency_lists(g.node_table(lines, edges).filter(kept("node_id")), edges.filter(kept("src")))
+    return lists.select("node_id", F.col("neighbors").alias("links"))
+
+
 def graph_transition_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """weight / total out-weight of the source, for every edge."""
     _, edges, _ = _graph(spark, root)
@@ -97,8 +150,8 @@ def _prepared(spark: SparkSession, root: str):
 def weighted_run(spark: SparkSession, root: str, job: str, max_steps: int = STEPS, tol: float | None = None):
     lines, edges, nodes, trans = _prepared(spark, root)
     try:
-        return g.pagerank(spark, nodes, trans, state_dir(spark, root, job, alpha=ALPHA, steps=max_steps, tol=tol),
-                          alpha=ALPHA, max_steps=max_steps, tol=tol)
+        with iteration_state(spark, root, job, alpha=ALPHA, steps=max_steps, tol=tol) as state:
+            return g.pagerank(spark, nodes, trans, state, alpha=ALPHA, max_steps=max_steps, tol=tol)
     finally:
         edges.unpersist()
 
@@ -135,15 +188,16 @@ def pagerank_top_titles(spark: SparkSession, root: str) -> DataFrame:
 def pagerank_unweighted_sources(spark: SparkSession, root: str) -> DataFrame:
     """Unweighted, unnormalised PageRank over the listed pages only."""
     lines, edges, _ = _graph(spark, root)
-    return g.unweighted_pagerank(spark, lines, edges, state_dir(spark, root, "pagerank_unweighted_sources"),
-                                 reset=ALPHA, max_steps=STEPS)
+    with iteration_state(spark, root, "pagerank_unweighted_sources") as state:
+        return g.unweighted_pagerank(spark, lines, edges, state, reset=ALPHA, max_steps=STEPS)
 
 
 def graph_power_iteration(spark: SparkSession, root: str) -> DataFrame:
     """Power iteration without teleport, stopping when every node is stable."""
     lines, edges, nodes, trans = _prepared(spark, root)
     try:
-        run = g.power_iteration(spark, nodes, trans, state_dir(spark, root, "graph_power_iteration"))
+        with iteration_state(spark, root, "graph_power_iteration") as state:
+            run = g.power_iteration(spark, nodes, trans, state)
     finally:
         edges.unpersist()
     return run.ranks.select("node_id", F.col("rank").alias("value"), F.lit(run.steps).cast("int").alias("steps"))

@@ -183,7 +183,7 @@ def cv_histories(per_fold: dict, total, steps: int = CV_STEPS) -> list[tuple]:
 
     Each fold's model trains on the other folds' moments (totals minus its
     own) and is tested on its own fold; the step uses mean(e x) without the
-    factor 2, as the original cross-validation loop does.
+    factor 2, so it is half as long as that of the plain fit.
     """
     out = []
     for k in sorted(per_fold):

@@ -2,8 +2,8 @@
 
 On a cluster every executor must see the same folder, so the library never
 picks a machine-local path itself. It reads the folder named by the
-``spark.checkpoint.dir`` setting (or the SparkContext checkpoint folder),
-falling back to the session's table warehouse.
+``spark.checkpoint.dir`` setting (or the SparkContext checkpoint folder) and
+refuses to guess one.
 """
 
 from __future__ import annotations
@@ -30,15 +30,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session, without a trailing slash.
 
     ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder) comes
-    first. Without it, the session's table warehouse is used, which a
-    cluster configures on shared storage as well.
+    first. Without either, an error asks for the setting.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     sc_dir = spark.sparkContext.getCheckpointDir()
     if not base and sc_dir:
         base = sc_dir
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scalework_checkpoints"
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not sc_dir:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -65,8 +65,6 @@ def test_naive_bayes_smoothed_scores(spark):
         assert scored[d]["prediction"] == p
     sums = model.words.groupBy("label").agg(F.sum("prob").alias("s")).collect()
     assert all(r["s"] == pytest.approx(1.0) for r in sums)
-    shuffled = {r["doc_id"]: r for r in bayes.predict(model, test, tokens, max_broadcast_words=0).collect()}
-    assert {d: tuple(r) for d, r in shuffled.items()} == {d: tuple(r) for d, r in scored.items()}
 
 
 def test_naive_bayes_unsmoothed_minus_infinity_tie(spark):
