@@ -21,6 +21,7 @@ COORDINATES = 32
 # Of 32 coordinates, two sets with a similarity of 0.8 agree on fewer than 12 about once in a million pairs.
 LEAST_MATCHES = 12
 PARITY_WORDS = 32
+_EDGES_PER_TASK = 200_000
 _ODD = np.random.default_rng(20240229).integers(1, 2**63, (4, COORDINATES), dtype=np.uint64) | np.uint64(1)
 
 
@@ -47,7 +48,7 @@ def signature(hashes: np.ndarray) -> list[int]:
     for i in range(0, len(hashes), 1 << 14):
         part = hashes[i : i + (1 << 14), None] * _ODD[0]
         low = np.minimum(low, ((part ^ part >> np.uint64(32)) * _ODD[1]).min(axis=0))
-    return (low >> np.uint64(32)).tolist()
+    return (low >> np.uint64(32)).astype(np.uint32).view(np.int32).tolist()
 
 
 def parity(hashes: np.ndarray) -> list[int]:
@@ -70,7 +71,7 @@ def sketch(docs: DataFrame, shingle_words: int, id_column: str = "doc_id", text_
 
         return run
 
-    return map_texts(docs, id_column, text_column, start, "n_shingles long, set_key string, signature array<long>, parity array<long>")
+    return map_texts(docs, id_column, text_column, start, "n_shingles long, set_key string, signature array<int>, parity array<long>")
 
 
 def posting_lists(classes: DataFrame) -> DataFrame:
@@ -117,11 +118,14 @@ def connected(links: DataFrame) -> DataFrame:
             return edges.groupBy("id").agg(F.min("low").alias("component")).unionByName(
                 edges.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct())
         seen = state
+        # Sized by the count just made: a small graph isn't spread over hundreds of tasks at every shuffle.
+        tasks = 1 + state[0] // _EDGES_PER_TASK
+        edges = edges.coalesce(tasks)
         ways = edges.unionByName(edges.select(F.col("low").alias("id"), F.col("id").alias("low")))
         least = ways.groupBy("id").agg(F.least(F.min("low"), F.col("id")).alias("least"))
-        large = ways.join(least, "id").filter("low > id").select(F.col("low").alias("id"), F.col("least").alias("low"))
+        large = ways.join(least, "id").filter("low > id").select(F.col("low").alias("id"), F.col("least").alias("low")).coalesce(tasks)
         least = large.groupBy("id").agg(F.min("low").alias("least"))
-        tied = large.join(least, "id")
+        tied = large.join(least, "id").coalesce(tasks)
         edges = (tied.select("id", F.col("least").alias("low")).unionByName(tied.select(F.col("low").alias("id"), F.col("least").alias("low")))
                  .filter("id != low").distinct())
 
@@ -159,7 +163,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     second = compare(_open_pairs(posted, first, found, classes, percent), classes, sets, percent)
     more = cut_lineage(second.filter("link"))
     if not more.isEmpty():
-        found = connected(first.filter("link").select("a", "b").unionByName(more.select("a", "b")))
+        found = connected(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more.select("a", "b")))
     roots = classes.select("set_key", "id").join(found, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return sketches.join(roots, "set_key", "left").select(
