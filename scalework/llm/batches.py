@@ -8,15 +8,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+_GROUP_CHARS = 8_000_000
 
-def map_texts(docs: DataFrame, id_column: str, text_column: str, start: Callable[[], Callable[[str | None], tuple]],
-              result: str) -> DataFrame:
-    """One row per document: its id and what a function makes of its text.
 
-    ``start`` runs once in each task and returns that function, so models and
-    caches are built once per task. ``result`` declares the columns that the
-    function returns, as a schema string. Only the two named columns are read;
-    a null text reaches the function as None.
+def groups(texts: list[str | None], most_chars: int = _GROUP_CHARS) -> Iterator[list[str | None]]:
+    """The texts in order, in groups of about ``most_chars`` characters; a longer text makes a group of its own."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        if held and held + len(text or "") > most_chars:
+            yield texts[start:i]
+            start, held = i, 0
+        held += len(text or "")
+    if start < len(texts):
+        yield texts[start:]
+
+
+def map_groups(docs: DataFrame, id_column: str, text_column: str, start: Callable[[], Callable[[list], Iterable[tuple]]],
+               result: str) -> DataFrame:
+    """One row per document: its id and what a function makes of its text, given many texts at once.
+
+    ``start`` runs once in each task and returns that function, which takes a
+    list of texts and gives a row for each. ``result`` declares the rows'
+    columns as a schema string. Only the two named columns are read; a null
+    text reaches the function as None.
     """
     kept = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     made = T.StructType.fromDDL(result)
@@ -28,9 +42,19 @@ def map_texts(docs: DataFrame, id_column: str, text_column: str, start: Callable
         arrow = to_arrow_schema(schema)
         function = start()
         for batch in batches:
-            rows = [function(text) for text in batch.column("text").to_pylist()]
+            rows = [row for group in groups(batch.column("text").to_pylist()) for row in function(group)]
             columns = zip(*rows, strict=True) if rows else [()] * len(made.fields)
             arrays = [pa.array(values, kind.type) for values, kind in zip(columns, list(arrow)[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("id").cast(arrow.field(0).type), *arrays], schema=arrow)
 
     return kept.mapInArrow(run, schema)
+
+
+def map_texts(docs: DataFrame, id_column: str, text_column: str, start: Callable[[], Callable[[str | None], tuple]],
+              result: str) -> DataFrame:
+    """As ``map_groups``, with a function of a single text."""
+    def start_group():
+        function = start()
+        return lambda texts: map(function, texts)
+
+    return map_groups(docs, id_column, text_column, start_group, result)

@@ -6,14 +6,14 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame
 
-from scalework.llm.batches import map_texts
-from scalework.llm.word_pieces import PieceCounts, single_tokens
+from scalework.llm.batches import map_groups
+from scalework.llm.word_pieces import WordPieces, single_tokens
 
 
 @lru_cache(maxsize=1)
-def worker_counts(definition: str, single: frozenset) -> PieceCounts:
-    """One memory of counts for all tasks of a Python worker."""
-    return PieceCounts(definition, dict(single))
+def worker_pieces(definition: str, single: frozenset) -> WordPieces:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordPieces(definition, dict(single))
 
 
 def count_tokens(docs: DataFrame, definition: str, max_tokens: int = 2048, id_column: str = "doc_id",
@@ -29,13 +29,7 @@ def count_tokens(docs: DataFrame, definition: str, max_tokens: int = 2048, id_co
     single = docs.sparkSession.sparkContext.broadcast(frozenset(single_tokens(definition).items()))
 
     def start():
-        counts = worker_counts(definition, single.value)
+        pieces = worker_pieces(definition, single.value)
+        return lambda texts: ((len((text or "").encode()), n, n > max_tokens) for text, n in zip(texts, pieces.count(texts), strict=True))
 
-        def measure(text: str | None) -> tuple[int, int, bool]:
-            text = text or ""
-            n = sum(counts.chunks(text))
-            return len(text.encode()), n, n > max_tokens
-
-        return measure
-
-    return map_texts(docs, id_column, text_column, start, "n_bytes long, n_tokens long, over_limit boolean")
+    return map_groups(docs, id_column, text_column, start, "n_bytes long, n_tokens long, over_limit boolean")

@@ -23,7 +23,6 @@ how many ids come before it.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -31,7 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scalework.llm.word_pieces import PieceBytes, load, single_tokens
+from scalework.llm.batches import groups
+from scalework.llm.token_counts import worker_pieces
+from scalework.llm.word_pieces import load, single_tokens
 
 END_MARK = "\nIDSHARD"
 NO_KEY = -(2**63)  # stands for a null key
@@ -142,11 +143,6 @@ class Shard:
         return found
 
 
-@lru_cache(maxsize=1)
-def _worker_ids(definition: str, single: frozenset, width: int) -> PieceBytes:
-    return PieceBytes(definition, dict(single), width)
-
-
 def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int = 1, shard_mb: int = 8,
                       id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every text, append ``end_id`` and write shards and their table under ``folder``.
@@ -167,16 +163,17 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     full = shard_mb << 20
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, end = _worker_ids(definition, known.value, width), end_id.to_bytes(width, "little")
+        pieces, end = worker_pieces(definition, known.value), end_id.to_bytes(width, "little")
         shard = lambda: pa.RecordBatch.from_pydict({"shard": pa.array([pack(keys, parts, width)], pa.binary())})
         keys, parts, held = [], [], 0
         for batch in batches:
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            encoded = (ids for group in groups(batch.column("text").to_pylist()) for ids in pieces.encode(group, width))
+            for key, ids in zip(batch.column("key").to_pylist(), encoded, strict=True):
                 if held >= full and key != keys[-1]:
                     yield shard()
                     keys, parts, held = [], [], 0
                 keys.append(key)
-                parts.append(b"".join(ids.chunks(text or "")) + end)
+                parts.append(ids + end)
                 held += len(parts[-1])
         if keys:
             yield shard()

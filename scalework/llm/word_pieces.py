@@ -2,24 +2,31 @@
 
 A vocabulary of this kind marks the end of a word and drops white space, so
 no token spans two white-space separated chunks, and a text's tokens are the
-tokens of its chunks one after another. Most chunks occur again and again;
-each distinct one is encoded once and remembered, within a fixed limit.
+tokens of its chunks one after another. Most chunks occur again and again, so
+many texts are taken together and each distinct chunk is encoded once.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from itertools import repeat
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
+from scalework.llm.rows import Rows, distinct, of_lists, stack
+
 WORD_END = "</w>"
+_WORDS_AT_ONCE = 1000
 # The split pattern of the vocabularies that this module can read.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Latin-1 letters and digits have fixed classes, so Python's own expressions split such chunks alike.
 _LETTERS = "a-zA-ZªµºÀ-ÖØ-öø-ÿ"
 _NUMBERS = "0-9²³¹¼-¾"
-_SPLIT_LATIN = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^{_LETTERS}{_NUMBERS}]+")
+_SPLIT_LATIN = re.compile(rf"\n|'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_NUMBERS}]|[^\n{_LETTERS}{_NUMBERS}]+").findall
 # Printable Latin-1 text without "<", with which the names of special tokens begin.
 _PLAIN_LATIN = re.compile(r"[!-;=-~¡-ÿ]*").fullmatch
 
@@ -51,73 +58,67 @@ def single_tokens(definition: str) -> dict[str, int]:
     return found
 
 
-class WordPieces(dict):
-    """Token ids by white-space free chunk, encoded on first use.
+class WordPieces:
+    """Token ids of many texts at once.
 
     Pre-tokens that are proven single tokens are looked up; only the rest go
     through the merges. Chunks outside printable Latin-1 go to the library
-    whole. Both memories are emptied when they reach ``limit`` entries.
+    whole.
     """
 
-    def __init__(self, definition: str, single: dict[str, int], limit: int = 400_000):
-        super().__init__()
-        self.tokenizer, self.single, self.limit, self.words = load(definition), single, limit, {}
+    def __init__(self, definition: str, single: dict[str, int]):
+        self.tokenizer, self.single = load(definition), single
         alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.byte_names = {code: alphabet.pre_tokenize_str(chr(code))[0][0] for code in range(0xA1, 0x100)}
-
-    def value(self, ids: list[int]):
-        """What is remembered of a chunk's ids."""
-        return ids
-
-    def join(self, values: list):
-        """What is remembered of a chunk, from what its words gave."""
-        return [number for ids in values for number in ids]
-
-    def __missing__(self, chunk: str):
-        if len(self) >= self.limit:
-            self.clear()
-        if _PLAIN_LATIN(chunk):
-            found = self.join([self._word(w) for w in _SPLIT_LATIN.findall(chunk.lower())])
-        else:
-            found = self.value(self.tokenizer.encode(chunk, add_special_tokens=False).ids)
-        self[chunk] = found
-        return found
-
-    def _word(self, word: str):
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) >= self.limit:
-                self.words.clear()
-            name = word if word.isascii() else word.translate(self.byte_names)
-            number = self.single.get(name)
-            ids = [number] if number is not None else [t.id for t in self.tokenizer.model.tokenize(name)]
-            found = self.words[word] = self.value(ids)
-        return found
-
-    def chunks(self, text: str) -> map:
-        """What is remembered of each chunk of a text, in order."""
-        return map(self.__getitem__, text.replace("\n", " ").split(" "))
-
-
-class PieceCounts(WordPieces):
-    """Remembers only how many tokens a chunk has."""
-
-    def value(self, ids: list[int]) -> int:
-        return len(ids)
-
-    def join(self, values: list[int]) -> int:
-        return sum(values)
-
-
-class PieceBytes(WordPieces):
-    """Remembers a chunk's ids as little-endian unsigned integers of ``width`` bytes."""
-
-    def __init__(self, definition: str, single: dict[str, int], width: int, limit: int = 400_000):
-        self.width = width
-        super().__init__(definition, single, limit)
-
-    def value(self, ids: list[int]) -> bytes:
-        return b"".join([number.to_bytes(self.width, "little") for number in ids])
-
-    def join(self, values: list[bytes]) -> bytes:
-        return b"".join(values)
+        self.byte_names = [chr(code) if code < 0xA1 else alphabet.pre_tokenize_str(chr(code))[0][0] for code in range(0x100)]
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[number for piece, number in self.tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
+
+    def _words(self, words: list[str]) -> Rows:
+        """Token ids of distinct words; the line end among them has none."""
+        names = "\t".join(words).translate(self.byte_names).split("\t") if words else []
+        number = np.fromiter(map(self.single.get, names, repeat(-1)), np.int64, len(names))
+        rest = np.flatnonzero(number < 0)
+        known = Rows(number[number >= 0].astype(np.uint32), (number >= 0).astype(np.int64))
+        rest = rest[[names[i] != "\n" for i in rest.tolist()]]
+        ids = []
+        for i in range(0, len(rest), _WORDS_AT_ONCE):
+            some = " ".join([names[j] for j in rest[i : i + _WORDS_AT_ONCE].tolist()])
+            ids += self.merges.encode_batch_fast([some], add_special_tokens=False)[0].ids
+        merged = np.array(ids, np.uint32)
+        place = np.arange(len(names))
+        place[rest] = len(names) + np.arange(len(rest))
+        # A word's last token is the only one that marks a word end.
+        return stack(known, Rows(merged, np.diff(np.flatnonzero(self.closing[merged]), prepend=-1))).take(place)
+
+    def _chunks(self, chunks: list[str]) -> Rows:
+        """Token ids of distinct chunks; each distinct word in them is encoded once."""
+        odd = [i for i, c in enumerate(chunks) if not _PLAIN_LATIN(c)]
+        place = np.arange(len(chunks))
+        place[odd] = len(chunks) + np.arange(len(odd))
+        whole = of_lists([self.tokenizer.encode(chunks[i], add_special_tokens=False).ids for i in odd], np.uint32)
+        plain = list(chunks)
+        for i in odd:
+            plain[i] = ""
+        # A line end closes each chunk and has no ids.
+        found = _SPLIT_LATIN("".join([c + "\n" for c in plain]).lower())
+        word, words = distinct(pa.array(found, pa.large_string()))
+        ends = np.flatnonzero(word == words.index("\n")) + 1 if words else word
+        return stack(self._words(words).take(word).joined(np.diff(ends, prepend=0)), whole).take(place)
+
+    def _parts(self, texts: list[str | None]) -> tuple[Rows, np.ndarray, np.ndarray]:
+        """Ids of the distinct chunks of some texts, the number of each text's chunks in order, and how many each has."""
+        parts = pc.split_pattern(pa.array([(t or "").replace("\n", " ") for t in texts], pa.large_string()), " ")
+        chunk, chunks = distinct(parts.flatten())
+        return self._chunks(chunks), chunk, pc.list_value_length(parts).to_numpy().astype(np.int64)
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        """How many tokens each text has."""
+        ids, chunk, counts = self._parts(texts)
+        return Rows(chunk, ids.sizes[chunk]).joined(counts).sizes.tolist()
+
+    def encode(self, texts: list[str | None], width: int) -> list[bytes]:
+        """Token ids of each text as consecutive little-endian unsigned integers of ``width`` bytes."""
+        ids, chunk, counts = self._parts(texts)
+        return Rows(ids.values.astype(f"<u{width}"), ids.sizes).take(chunk).joined(counts).to_bytes()

@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 from zlib import crc32
 
@@ -58,6 +59,13 @@ def test_byte_bpe_equals_the_library_and_decodes(docs):
     assert {r["doc_id"]: bytes(r["decoded"]).decode() for r in byte_bpe.decode(encoded, lines).collect()} == {i: t or "" for i, t in TEXTS}
 
 
+def test_merging_many_pieces_equals_merging_each():
+    # "abc" has a lower rank than "ab", so merging "ab" can bring a pair to the front of the queue again.
+    ranks = {bytes([i]): i for i in range(256)} | {t: 256 + i for i, t in enumerate([b"bc", b"abc", b"ab", b"aa", b"aaaa", b"cab", b"abcab"])}
+    pieces = [bytes(p) for n in range(7) for p in product(b"abc", repeat=n)] + [b"aaaaaaaaa", b"\x00\xff"]
+    assert [array("I", ids).tolist() for ids in byte_bpe.MergeTable(ranks).merge(pieces).to_bytes()] == [byte_bpe.merge(p, ranks) if p else [] for p in pieces]
+
+
 def test_token_files_round_trip_and_look_up(spark, docs):
     definition, folder = tokenizer_text("word_bpe_49k.json"), run_dir(spark, "test_token_files")
     library = Tokenizer.from_str(definition)
