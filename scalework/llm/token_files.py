@@ -36,7 +36,8 @@ from scalework.llm.word_pieces import load, single_tokens
 
 END_MARK = "\nIDSHARD"
 NO_KEY = -(2**63)  # stands for a null key
-_KEYS_PER_BUCKET = 4
+_KEYS_PER_BUCKET = 2  # larger buckets need thousands of seeds each when few slots are left
+_SEEDS_AT_ONCE = 64
 
 
 def mix(keys: np.ndarray, seed) -> np.ndarray:
@@ -65,13 +66,15 @@ def build_hash(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for b in np.argsort(-sizes, kind="stable"):
         if sizes[b] < 2:
             break
-        mine, seed = order[ends[b] - sizes[b] : ends[b]], 0
+        mine, first = order[ends[b] - sizes[b] : ends[b]], 1
         while True:
-            seed += 1
-            at = (mix(keys[mine], seed) % np.uint64(n)).astype(np.int64)
-            if len(set(at.tolist())) == len(at) and (slots[at] == n).all():
+            at = (mix(keys[mine], np.arange(first, first + _SEEDS_AT_ONCE)[:, None]) % np.uint64(n)).astype(np.int64)
+            good = (slots[at] == n).all(axis=1) & (np.diff(np.sort(at, axis=1), axis=1) > 0).all(axis=1)
+            if good.any():
                 break
-        seeds[b], slots[at] = seed, mine
+            first += _SEEDS_AT_ONCE
+        found = int(good.argmax())
+        seeds[b], slots[at[found]] = first + found, mine
     free = np.flatnonzero(slots == n)
     alone = np.flatnonzero(sizes == 1)
     seeds[alone] = free.astype(np.uint32) | np.uint32(1 << 31)

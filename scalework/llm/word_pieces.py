@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 from scalework.llm.rows import Rows, distinct, of_lists, stack
 
 WORD_END = "</w>"
-_WORDS_AT_ONCE = 1000
 # The split pattern of the vocabularies that this module can read.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Latin-1 letters and digits have fixed classes, so Python's own expressions split such chunks alike.
@@ -70,27 +68,22 @@ class WordPieces:
         self.tokenizer, self.single = load(definition), single
         alphabet = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.byte_names = [chr(code) if code < 0xA1 else alphabet.pre_tokenize_str(chr(code))[0][0] for code in range(0x100)]
-        self.merges = Tokenizer(self.tokenizer.model)
-        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.closing[[number for piece, number in self.tokenizer.get_vocab().items() if piece.endswith(WORD_END)]] = True
 
     def _words(self, words: list[str]) -> Rows:
         """Token ids of distinct words; the line end among them has none."""
         names = "\t".join(words).translate(self.byte_names).split("\t") if words else []
-        number = np.fromiter(map(self.single.get, names, repeat(-1)), np.int64, len(names))
-        rest = np.flatnonzero(number < 0)
-        known = Rows(number[number >= 0].astype(np.uint32), (number >= 0).astype(np.int64))
-        rest = rest[[names[i] != "\n" for i in rest.tolist()]]
-        ids = []
-        for i in range(0, len(rest), _WORDS_AT_ONCE):
-            some = " ".join([names[j] for j in rest[i : i + _WORDS_AT_ONCE].tolist()])
-            ids += self.merges.encode_batch_fast([some], add_special_tokens=False)[0].ids
-        merged = np.array(ids, np.uint32)
-        place = np.arange(len(names))
-        place[rest] = len(names) + np.arange(len(rest))
-        # A word's last token is the only one that marks a word end.
-        return stack(known, Rows(merged, np.diff(np.flatnonzero(self.closing[merged]), prepend=-1))).take(place)
+        merge, ids, sizes = self.tokenizer.model.tokenize, [], []
+        for name, number in zip(names, map(self.single.get, names)):
+            if number is not None:
+                ids.append(number)
+                sizes.append(1)
+            elif name == "\n":
+                sizes.append(0)
+            else:
+                found = merge(name)
+                ids += [token.id for token in found]
+                sizes.append(len(found))
+        return Rows(np.array(ids, np.uint32), np.array(sizes, np.int64))
 
     def _chunks(self, chunks: list[str]) -> Rows:
         """Token ids of distinct chunks; each distinct word in them is encoded once."""
