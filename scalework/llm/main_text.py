@@ -19,12 +19,18 @@ _SILENT = frozenset("noscript template head svg iframe object select button".spl
 # Elements that do not end a block.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("div section article main nav header footer aside form ul ol dl table figure details dialog menu".split())
-_BESIDE = frozenset("nav footer aside form dialog menu".split())
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_BESIDE = frozenset("nav footer aside dialog menu".split())
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 # Words that name parts beside the main text, and words that name the main text.
 _BESIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|comments?|respond|replies|disqus|sidebar|side|menu|nav\w*|breadcrumbs?|footer|related|recommend\w*|share|sharing|social|login|search|widget|complementary|contentinfo)(?:$|[\s_\d-])", re.I)
 _HEAD_NAMES = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_\d-])", re.I)
 _MAIN_NAMES = re.compile(r"(?:^|[\s_-])(?:article|main|content|post|entry|story|text|body)(?:$|[\s_\d-])", re.I)
+# Names that tell of a page's state or topic ("has-sidebar", "tag-search"), and of frames around columns ("content-sidebar-wrap").
+_STATE_NAME = re.compile(r"(?:has|with|without|no|is|category|tag)[_-]", re.I)
+_FRAME_NAME = re.compile(r"(?!.*(?:comment|respond|replies|disqus)).*[_-](?:wrap|wrapper|layout|container|page)", re.I)
+# In the main part an id is often a heading's text ("related-work"); beside are only those made of nothing but such words.
+_PART_WORDS = frozenset("post posts article articles story stories link links item items list section area box block bar button buttons icon icons form wrap wrapper container inner slot unit top bottom left right primary secondary content main page site".split())
+_MAIN_PART = re.compile(r"""(?<![\w-])(?:role|id)\s*=\s*["']?(?:main|content|main-content)(?=["'\s]|\Z)""", re.I)
 
 # Labelled blocks: words, share of linked words, the same two for the block before and the one after,
 # place (1 in the main part, 0 unknown, -1 beside it), and whether the block is main text.
@@ -42,22 +48,40 @@ LABELLED_BLOCKS = (
 )
 
 
+def _is_topic(name: str) -> bool:
+    """Whether an id has words that name neither a part beside the main text nor a piece of a page."""
+    return any(w and w.lower() not in _PART_WORDS and not _BESIDE_NAMES.search(w) for w in re.split(r"[\s_\d-]+", name))
+
+
+def _side(names: list[tuple[str, str]], place: int) -> str:
+    """What an element's names tell: "beside", "frame" if it may as well be a frame around the whole page, or nothing."""
+    telling = [x for kind, x in names if _BESIDE_NAMES.search(x) and not _STATE_NAME.match(x) and not (kind == "id" and place == 1 and _is_topic(x))]
+    return "" if not telling else "frame" if all(map(_FRAME_NAME.fullmatch, telling)) else "beside"
+
+
 def blocks(html: str | None) -> list[tuple[str, int, int, int]]:
     """Text blocks of a page in order: text, words, linked words, and place (1 main part, 0 unknown, -1 beside it).
 
     A block ends at every tag that isn't inline. Character references are
     decoded and white space becomes single spaces. The innermost element that
-    tells by its tag or names decides the place.
+    tells by its tag or names decides the place. Three are judged by their
+    words once the page is read: forms and frames are beside the main part
+    unless they hold most of the page, and an article in a container that only
+    its names put beside is main text unless there is more of that elsewhere.
     """
     html = html or ""
     found, parts, linked = [], [], 0
     stack, place, in_link, silent, at = [], 0, 0, "", 0
+    # Elements judged at the end: the one around it, first block, block after the last, and kind.
+    judged, within, inside = [], -1, []
+    firm = False  # in an element that its tag puts beside the main part
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
             found.append((text, text.count(" ") + 1, linked, place))
+            inside.append(within)
         parts.clear()
         linked = 0
 
@@ -89,21 +113,47 @@ def blocks(html: str | None) -> list[tuple[str, int, int, int]]:
         if name not in _CONTAINERS:
             continue
         if not tag[2]:
-            stack.append((name, place))
-            names = " ".join("".join(x) for x in _NAMES.findall(tag[4])) if "=" in tag[4] else ""
-            if name in _BESIDE or _BESIDE_NAMES.search(names) or place < 1 and (name == "header" or _HEAD_NAMES.search(names)):
+            stack.append((name, place, within, firm))
+            names = [(kind.lower(), x) for kind, *values in _NAMES.findall(tag[4]) for x in "".join(values).split()] if "=" in tag[4] else []
+            side = _side(names, place) if names else ""
+            if name in _BESIDE or name == "header" and place < 1:
+                place, firm = -1, True
+            elif name == "main" or _MAIN_PART.search(tag[4]):
+                place, within = (place, within) if firm else (1, -1)
+            elif side == "beside" or place < 1 and any(_HEAD_NAMES.search(x) and not _STATE_NAME.match(x) for _, x in names):
                 place = -1
-            elif name in ("article", "main") or place == 0 and _MAIN_NAMES.search(names):
-                place = 1 if place == 0 else place
-        elif any(name == open_name for open_name, _ in stack):
+            elif name == "article":
+                if not firm and all(x[0] != "article" for x in stack[:-1]):
+                    if place == -1 or within > -1 and judged[within][3] == "frame":
+                        judged.append([-1, len(found), None, name])
+                        within = len(judged) - 1
+                    else:
+                        within = -1
+                    place = 1
+            elif name == "form" or side:
+                judged.append([within, len(found), None, side or name])
+                within = len(judged) - 1
+            elif place == 0 and any(_MAIN_NAMES.search(x) for _, x in names):
+                place = 1
+        elif any(name == x[0] for x in stack):
             while True:
-                open_name, place = stack.pop()
+                open_name, place, outer, firm = stack.pop()
+                if within != outer and within > -1:
+                    judged[within][2] = len(found)
+                within = outer
                 if open_name == name:
                     break
     if not silent and at < len(html):
         parts.append(unescape(html[at:]))
     close()
-    return found
+    if not judged:
+        return found
+    total, main = sum(b[1] for b in found), sum(b[1] for b, k in zip(found, inside) if b[3] == 1 and k == -1)
+    kept = []
+    for around, start, end, kind in judged:
+        words = sum(b[1] for b in found[start:end])
+        kept.append((around == -1 or kept[around]) and (words >= main if kind == "article" else 2 * words > total))
+    return [b if k == -1 or kept[k] else (*b[:3], -1) for b, k in zip(found, inside)]
 
 
 def fit_tree(spark: SparkSession, labelled=LABELLED_BLOCKS, depth: int = 5) -> tuple:

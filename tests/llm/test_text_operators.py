@@ -186,3 +186,22 @@ def test_main_text_without_boilerplate(spark):
     pages = spark.createDataFrame([(1, page), (2, None), (3, ""), (None, "<p>" * 3), (5, "<article>open &lt;b&gt;")], "page_id long, html string")
     found = {r["page_id"]: r["text"] for r in main_text.extract(pages).collect()}
     assert found == {1: "A & title\nFirst bold text. More\nx", 2: "", 3: "", None: "", 5: "open <b>"}
+
+
+def test_main_text_on_common_layouts(spark):
+    text = "A long enough first paragraph of the main text, which any reader of this page has come for."
+    more = "Its second paragraph tells a little more about the same thing and then comes to an end."
+    body, aside = f"<p>{text}</p><p>{more}</p>", '<div class="sidebar"><p>Also read our other pages</p></div>'
+    pages = [
+        f'<div class="content-sidebar-wrap"><main>{body}</main>{aside}</div>',
+        f'<div class="page has-sidebar"><article>{body}</article>{aside}</div>',
+        f'<div class="page has-sidebar"><div>{body}</div>{aside}</div>',
+        f'<div class="social"><article class="post category-social">{body}</article></div>',
+        f'<form id="page"><nav><a href="/">Home</a></nav><div class="content">{body}</div>{aside}</form>',
+        f'<form><article>{body}</article><form>Search</form></form>',
+        f'<article><p>{text}</p><section id="related-work"><p>{more}</p></section><section id="related-posts"><p>Other posts</p></section></article>',
+        f'<article>{body}</article><section id="comments"><article><p>I disagree</p></article></section><form>Your name</form>',
+        f'<aside><article><p>Also read</p></article></aside><main>{body}</main>',
+    ]
+    found = main_text.extract(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"{text}\n{more}" for i in range(len(pages))}
