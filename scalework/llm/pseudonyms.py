@@ -17,10 +17,22 @@ ROUNDS = 6
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 # 13 to 19 digits in one piece, or in groups of 4-4-4-4 or 4-6-5.
 CARD = (r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})(?![0-9])")
-PHONE = r"(?<![0-9+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+_NEXT = r"(?:(?:[ \u00a0\u202f./-]| ?\(|\)[ -]?)?[0-9])"  # a digit, with what may stand between it and the one before
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+# With a country code; as 3-3-4 digits; and with a leading 0, in pairs or after an area code.
+PHONE = (rf"(?<![0-9+])(?:(?:\+|00(?=[0-9]{{1,3}}[ (./-]))(?:[17]{_NEXT}{{10}}|33(?: ?\(0\))?{_NEXT}{{9}}|(?!33|[17]){_COUNTRY}{_NEXT}{{6,13}})"
+         r"|(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+         r"|0[1-9](?:[ \u00a0\u202f.-][0-9]{2}){4}|\(?0[1-9][0-9]{1,3}(?:\) ?|[ /-])(?:[0-9]{3,4}[ -][0-9]{3,4}|[0-9]{6,8})|0[1-9][0-9]{3}[ -][0-9]{6})(?![0-9])")
+_PHONE_HEAD = rf"^(?:(?:\+|00){_COUNTRY}(?: ?\(0\))?|\(?0)"
 ADDRESS = r"(?<![0-9])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9])"
-DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
-_FIRST_DAY = "1900-01-01"
+# Year first, or last after day and month in either order; a year of two digits only after padded numbers or slashes.
+DATE = (r"(?<![0-9])(?<![0-9][./-])(?:(?:19|20)[0-9]{2}(\. |[./-])(?:1[0-2]|0?[1-9])\1(?:3[01]|[12][0-9]|0?[1-9])"
+        r"|(?:3[01]|[12][0-9]|0?[1-9])(\. |[./-])(?:3[01]|[12][0-9]|0?[1-9])\2(?:19|20)[0-9]{2}"
+        r"|(?:3[01]|[12][0-9]|0[1-9])([.-])(?:3[01]|[12][0-9]|0[1-9])\3[0-9]{2}"
+        r"|(?:3[01]|[12][0-9]|0?[1-9])/(?:3[01]|[12][0-9]|0?[1-9])/[0-9]{2})(?![0-9]|[./-][0-9])")
+_FIRST_DAY, _DAYS = "1900-01-01", 73049  # to the end of 2099
+_SHORT_YEARS = 1930  # years of two digits are those of the hundred years from here
+_WALK = 200
 
 
 def _noise(key: str, label: str, *value: Column) -> Column:
@@ -90,10 +102,10 @@ def card_pseudonym(card: Column, key: str) -> Column:
 
 
 def phone_pseudonym(phone: Column, key: str) -> Column:
-    """The same country code and layout with another ten-digit number."""
+    """The same country code or leading 0 and the same layout with another number."""
     def swap(digits: Column) -> Column:
-        n = F.length(digits)
-        return refill(phone, F.concat(F.substring(digits, F.lit(1), n - 10), permute_digits(F.substring(digits, n - 9, F.lit(10)), key, "phone")))
+        head = F.length(digits_of(F.regexp_extract(phone, _PHONE_HEAD, 0)))
+        return refill(phone, F.concat(F.substring(digits, F.lit(1), head), permute_digits(F.substring(digits, head + 1, F.length(digits)), key, "phone")))
 
     return _let(digits_of(phone), swap)
 
@@ -108,12 +120,49 @@ def address_pseudonym(address: Column, key: str) -> Column:
     return _let(F.split(address, r"\."), swap)
 
 
+def _other_day(day: Column, key: str) -> Column:
+    """Another day number from ``_FIRST_DAY``, by a permutation of all days to the end of 2099.
+
+    A day up to the 12th of a month becomes such a day again, and one in the
+    years that can be written with two digits stays in them. So two dates have
+    different pseudonyms in every notation, also where day and month could be
+    taken for each other. The permutation is repeated until it gets there.
+    """
+    date = lambda n: F.date_add(F.lit(_FIRST_DAY).cast("date"), n.cast("int"))
+    group = lambda d: F.struct((F.dayofmonth(d) <= 12).alias("early"), F.year(d).between(_SHORT_YEARS, _SHORT_YEARS + 99).alias("short"))
+    mixed = lambda n: _let(permute(F.floor(n / 271), n % 271, 270, 271, key, "date"), lambda m: m["left"] * 271 + m["right"])
+    state = lambda n, done: F.struct(n.cast("long").alias("n"), done.alias("done"))
+    step = lambda s, _: F.when(s["done"], s).otherwise(_let(mixed(s["n"]), lambda n: state(n, (n < _DAYS) & (group(date(n)) == group(date(day))))))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_WALK)), state(day, F.lit(False)), step, lambda s: date(s["n"]))
+
+
 def date_pseudonym(date: Column, key: str) -> Column:
-    """Another calendar date from 1900-01-01 to 2079-06-06; what is no such date stays."""
-    days = F.date_diff(date.try_cast("date"), F.lit(_FIRST_DAY).cast("date"))
-    mixed = lambda n: permute(F.shiftright(n, 8), n % 256, 256, 256, key, "date")
-    new = _let(days, lambda n: F.when(n.between(0, 65535), _let(mixed(n), lambda m: F.date_add(F.lit(_FIRST_DAY).cast("date"), (m["left"] * 256 + m["right"]).cast("int")).cast("string"))))
-    return F.coalesce(new, date)
+    """Another calendar date from 1900 to 2099 in the same notation; what is no such date stays.
+
+    Where both could be the month, the day is taken to come first, but after slashes.
+    """
+    def swap(n: Column) -> Column:
+        first, second = n[0].cast("int"), n[1].cast("int")
+        year_first = F.length(n[0]) == 4
+        day_first = (first > 12) | (second <= 12) & ~date.contains("/")
+        short = n[2].cast("int")
+        year = F.when(year_first, first).when(F.length(n[2]) == 4, short).otherwise(F.pmod(short - _SHORT_YEARS, F.lit(100)) + _SHORT_YEARS)
+        month = F.when(year_first | day_first, second).otherwise(first)
+        day = F.when(year_first, short).when(day_first, first).otherwise(second)
+        number = F.date_diff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(_FIRST_DAY).cast("date"))
+
+        def written(new: Column) -> Column:
+            y, m, d = F.year(new), F.month(new), F.dayofmonth(new)
+            values = F.when(year_first, F.array(y, m, d)).when(day_first, F.array(d, m, y)).otherwise(F.array(m, d, y))
+            # Numbers of one digit have no leading 0, and may become two digits.
+            parts = F.zip_with(n, values, lambda old, v: F.when(F.length(old) == 1, v.cast("string")).otherwise(
+                F.lpad((v % F.pow(F.lit(10), F.length(old)).cast("int")).cast("string"), F.length(old), "0")))
+            between = F.regexp_extract(date, "[^0-9]+", 0)
+            return _let(parts, lambda p: F.concat(p[0], between, p[1], between, p[2]))
+
+        return _let(number, lambda k: F.when(k.isNotNull(), _let(_other_day(k, key), written)))
+
+    return F.coalesce(_let(F.regexp_extract_all(date, F.lit("[0-9]+"), F.lit(0)), swap), date)
 
 
 def email_pseudonym(email: Column, key: str) -> Column:
@@ -137,8 +186,11 @@ KINDS = (("email", EMAIL, email_pseudonym), ("address", ADDRESS, address_pseudon
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", counts: bool = False) -> DataFrame:
     """The documents with e-mail addresses, IPv4 addresses, card and phone numbers and dates replaced.
 
-    All rows and columns are kept and each text keeps its length, but for IPv4
-    addresses, whose parts may get more or fewer digits. Equal values get equal
+    Phone numbers are found with a country code, as 3-3-4 digits, or with a
+    leading 0 and an area code; dates in numbers, in any order but a year of
+    two digits in front. All rows and columns are kept and each text keeps its
+    length, but for IPv4 addresses and for days and months without a leading
+    0, which may get more or fewer digits. Equal values get equal
     pseudonyms under one key. Null and empty texts stay as they are. With
     ``counts``, a column ``n_<kind>`` for each kind tells how many matches of
     its pattern the text had.

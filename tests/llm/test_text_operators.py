@@ -152,6 +152,27 @@ def test_pseudonyms_keep_format_and_links(spark, docs):
     assert every.distinct().count() == 1000
 
 
+def test_pseudonyms_of_dates_and_phones_in_other_notations(spark):
+    # All numbers and dates are made up for the test.
+    values = ["31.12.1980", "12/31/1980", "1980/12/31", "31-12-1980", "31. 12. 1980", "12/31/80", "31.12.80", "1980-12-31", "2095-12-31",
+              "+49 30 1234567", "+33 6 12 34 56 78", "06 12 34 56 78", "+44 (0)20 7946 0958", "020 7946 0958", "030 1234567", "0049 30 1234567", "+49301234567", "(586) 555-8430"]
+    kept = ["31.02.1980", "13/13/1980", "1.2.10", "1.2.3.1980", "2001-02-30"]
+    table = spark.createDataFrame([(v, f"on {v}, then") for v in values + kept], "value string, text string")
+    new = {r["value"]: r["text"][3:-6] for r in pseudonyms.pseudonymise(table, "key").collect()}
+    assert {v: new[v] for v in kept} == {v: v for v in kept}
+    assert all(new[v] != v and re.sub(r"\d", "0", new[v]) == re.sub(r"\d", "0", v) for v in values)
+    year, month, day = new["1980-12-31"].split("-")
+    assert [new[v] for v in values[:7]] == [f"{day}.{month}.{year}", f"{month}/{day}/{year}", f"{year}/{month}/{day}", f"{day}-{month}-{year}",
+                                            f"{day}. {month}. {year}", f"{month}/{day}/{year[2:]}", f"{day}.{month}.{year[2:]}"]
+    digits = lambda v: re.sub(r"\D", "", new[v])
+    assert digits("+49 30 1234567")[2:] == digits("030 1234567")[1:] == digits("0049 30 1234567")[4:] == digits("+49301234567")[2:]
+    assert digits("+33 6 12 34 56 78") == "33" + digits("06 12 34 56 78")[1:]
+    # Every day of some years in both orders: no two dates share a pseudonym.
+    days = spark.sql("select explode(sequence(date'1979-01-01', date'1982-12-31')) as day")
+    both = days.select(F.date_format("day", "dd/MM/yyyy").alias("text")).union(days.select(F.date_format("day", "MM/dd/yyyy"))).distinct()
+    assert pseudonyms.pseudonymise(both, "key").distinct().count() == both.count()
+
+
 def test_fingerprints_hold_after_edits(spark, data_root):
     sample = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
     found = fingerprints.edit_check(sample).collect()
