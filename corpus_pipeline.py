@@ -15,14 +15,12 @@ from scalework.llm.queries import pseudonym_key, tokenizer_file
 from scalework.session import run_dir
 from scalework.sources.tables import read_table, write_table
 
-MOST_TOXICITY = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose calibrated toxicity is below ``MOST_TOXICITY``."""
+    """The documents whose calibrated toxicity is below ``toxicity.TOXIC_FROM``."""
     labelled = toxicity.training_rows(docs, read_table(spark, folder, "labels"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), docs["text"].alias("text"))
-    return toxicity.score(rows, labelled, "row").filter(F.col("score") < MOST_TOXICITY).select("row.*")
+    return toxicity.score(rows, labelled, "row").filter(F.col("score") < toxicity.TOXIC_FROM).select("row.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

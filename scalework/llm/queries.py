@@ -67,7 +67,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     scored = toxicity.score(docs, toxicity.training_rows(docs, labels.filter(~held_out)))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from scalework.session import cut_lineage
 # Second-person words in English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine ihr euch euer tu te toi ton ta tes vous votre vos tú ti tuyo usted ustedes vosotros".split())
 STEM_LENGTHS = (4, 5, 6)
+TOXIC_FROM = 0.3  # texts with this score or more count as toxic
 _WORDS = re.compile(r"[^\W_]+(?:[@$*!|.\-_]*[^\W_]+)*")
 # Look-alikes that hide letters.
 _PLAIN = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "|": "i",

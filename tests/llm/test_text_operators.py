@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from scalework.llm import (byte_bpe, decontamination, fingerprints, main_text, near_duplicates, pseudonyms, secrets, token_counts,
                            token_files, toxicity)
 from scalework.session import run_dir
@@ -199,6 +200,14 @@ def test_toxicity_on_held_out_texts(spark, data_root, docs):
     assert {r["score"] for r in toxicity.score(docs, labelled.limit(0)).collect()} == {0.0}
 
 
+def test_corpus_drops_all_that_counts_as_toxic(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    monkeypatch.setattr(toxicity, "training_rows", lambda *_: None)
+    monkeypatch.setattr(toxicity, "score", lambda rows, _, name: rows.select(name, F.col("text").cast("double").alias("score")))
+    table = spark.createDataFrame([(1, "0.29"), (2, "0.3"), (3, "0.49"), (4, "0.5")], "doc_id long, text string")
+    assert rows(corpus_pipeline.drop_toxic(spark, table, "")) == [(1, "0.29")]
+
+
 def test_main_text_without_boilerplate(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>
     <div class="cookie-notice">We use cookies</div><article><h1>A &amp;  title</h1><p>First <b>bold</b>
