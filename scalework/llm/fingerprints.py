@@ -64,7 +64,9 @@ def with_fingerprint(docs: DataFrame, lexicon_bits: Column, text_column: str = "
     The lexicon is dealt into ``SUBSETS`` random subsets. For a long text it is
     first halved at random, again and again, until few of its terms share a
     subset: that is the text's level. A fingerprint holds the level and, for it
-    and the next one, the hashes of the subsets.
+    and the next one, the hashes of the subsets. Where that leaves no term of a
+    text, a hash of all its words follows, so that only equal sets of words
+    share a fingerprint.
     """
     # What later steps use more than once is a column of its own step, so that it is worked out once.
     out = docs.withColumn("_terms", term_hashes(F.coalesce(docs[text_column], F.lit(""))))
@@ -76,7 +78,9 @@ def with_fingerprint(docs: DataFrame, lexicon_bits: Column, text_column: str = "
     out = out.withColumn("_few", F.filter("_terms", lambda h: h <= F.col("_here")))
     out = out.withColumn("_kept", F.filter("_few", lambda h: _in_lexicon(h, lexicon_bits)))
     rest = F.filter("_kept", lambda h: h <= F.col("_next"))
-    made = F.concat_ws(".", F.col("_level"), subset_hashes(F.col("_kept")), subset_hashes(rest))
+    words = F.array_sort(F.array_remove("_terms", F.xxhash64(F.lit(""))))
+    every = F.when((F.size("_kept") == 0) & (F.size(words) > 0), F.hex(F.xxhash64(words)))  # null is left out below
+    made = F.concat_ws(".", F.col("_level"), subset_hashes(F.col("_kept")), subset_hashes(rest), every)
     return out.withColumn(name, made).drop("_terms", "_level", "_here", "_next", "_few", "_kept")
 
 

@@ -188,6 +188,14 @@ def test_fingerprints_hold_after_edits(spark, data_root):
     assert all(by_text.setdefault(dict(texts)[r["doc_id"]], r["fingerprint"]) == r["fingerprint"] for r in found)
 
 
+def test_fingerprints_of_texts_without_lexicon_terms(spark):
+    table = spark.createDataFrame([(1, "the zebra"), (2, "a quokka"), (3, "Zebra, the."), (4, ""), (5, "..."), (6, None)], "doc_id long, text string")
+    found = dict(fingerprints.with_fingerprint(table, fingerprints.lexicon(table.limit(0))).select("doc_id", "fingerprint").collect())
+    assert found[1] == found[3] and found[4] == found[5] == found[6] and len(set(found.values())) == 3
+    pair = spark.createDataFrame([(found[1], found[2]), (found[1], found[3]), (found[1], found[4])], "a string, b string")
+    assert [r[0] for r in pair.select(fingerprints.likeness(F.col("a"), F.col("b"))).collect()] == [0.0, 1.0, 0.0]
+
+
 def test_toxicity_on_held_out_texts(spark, data_root, docs):
     table, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.pmod(F.col("doc_id"), F.lit(4)) == 0
