@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scalework.llm import byte_bpe, decontamination, near_duplicates, pseudonyms, toxicity
 from scalework.llm.queries import pseudonym_key, tokenizer_file
+from scalework.operators.ranking import with_position
 from scalework.session import run_dir
 from scalework.sources.tables import read_table, write_table
 
@@ -24,9 +25,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies."""
-    found = near_duplicates.near_duplicates(docs)
-    return docs.join(found.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest id, of each group of near copies; ids may be null or repeated."""
+    # The second sort key spreads rows with equal ids over the tasks.
+    rows = with_position(docs.withColumn("_read", F.monotonically_increasing_id()), [F.col("doc_id").asc_nulls_last(), F.col("_read")], "_row")
+    found = near_duplicates.near_duplicates(rows, id_column="_row")
+    return rows.join(found.filter(~F.col("kept")).select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -127,6 +127,12 @@ def test_components_equal_brute_force(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_corpus_keeps_one_copy_whatever_the_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    table = spark.createDataFrame([(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (3, None)], "doc_id long, text string")
+    assert rows(corpus_pipeline.keep_one_copy(spark, table, "")) == sorted([(1, a), (2, b), (None, c), (3, None)], key=str)
+
+
 def test_secrets_equal_plain_search(spark, docs):
     texts = [(1, "😀 token = \"abcdefgh\" SECRET:short PassWord='x1y2z3w4'"), (2, "secret=token : abcdefg"), (None, "AKIAAKIA" + "Z" * 16 + " " + "0f" * 12),
              (4, None), (5, ""), (6, "api_key=abc " * 30)]
