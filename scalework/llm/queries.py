@@ -11,8 +11,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scalework.llm import (byte_bpe, decontamination, fingerprints, main_text, near_duplicates, pseudonyms, secrets, token_counts,
-                           token_files, toxicity)
+from scalework.llm import (byte_bpe, decontamination, fingerprints, main_text, near_duplicates, pseudonyms, secrets, similar_vectors,
+                           token_counts, token_files, toxicity)
 from scalework.session import run_dir
 from scalework.sources.tables import read_table
 
@@ -94,3 +94,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document, by runs of four words and a similarity of at least 0.8."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)
+
+
+def vector_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of the vectors of each label with a cosine of at least 0.98."""
+    return similar_vectors.near_vectors(read_table(spark, folder, "embeddings"))
