@@ -17,6 +17,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scalework.session import cut_lineage
+
 _ID = r"""['"]([0-9]+)['"]"""
 _ENTRY_RE = rf"""{_ID}\s*:\s*([0-9]+)"""
 
@@ -130,6 +132,37 @@ def node_summary(lines: DataFrame, edges: DataFrame, nodes: DataFrame, node: str
         "mean_out_degree double")
 
 
+# -- shortest paths -------------------------------------------------------------
+
+_STEPS_APART = 32
+
+
+def click_distances(nodes: DataFrame, edges: DataFrame, start: int) -> DataFrame:
+    """(node_id, distance): the fewest links from ``start`` to every node, null where no path leads.
+
+    The search goes out step by step. Only the nodes reached last are looked up
+    among the links, which stay where they are, so a step costs about as much
+    as the links it follows. Every step is checkpointed. What was reached
+    earlier is gathered into one table every 32 steps, which keeps the plan of a
+    long chain short.
+    """
+    links = edges.select("src", "dst").where("src != dst").distinct().repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    as_row = lambda df, distance: df.select("node_id", F.lit(distance).cast("int").alias("distance"))
+    try:
+        last = cut_lineage(as_row(nodes.where(F.col("node_id") == start).distinct(), 0))
+        reached, distance = last, 0
+        while not last.isEmpty():
+            distance += 1
+            ahead = links.join(last.select(F.col("node_id").alias("src")), "src").select(F.col("dst").alias("node_id")).distinct()
+            last = cut_lineage(as_row(ahead.join(reached, "node_id", "left_anti"), distance))
+            reached = reached.unionByName(last)
+            if distance % _STEPS_APART == 0:
+                reached = cut_lineage(reached.coalesce(links.rdd.getNumPartitions()))
+        return nodes.select("node_id").join(reached, "node_id", "left")
+    finally:
+        links.unpersist()
+
+
 # -- iteration ----------------------------------------------------------------
 
 @dataclass

@@ -23,9 +23,10 @@ from scalework.operators.sampling import random_split
 from scalework.operators.tables import complete_cases, fill_constant
 from scalework.operators.trees import assemble, click_probability, estimator, sweep
 from scalework.operators.metrics import area_under_pr, area_under_roc, log_loss, score_report
-from scalework.session import run_dir
+from scalework.session import job_dir, run_dir
 from scalework.sources.click import CAT_COLS, FEATURE_COLS, INT_COLS, ingest_click_log, read_click_log
-from scalework.sources.tables import read_table, write_table
+from scalework.sources.tables import read_table, table_path, write_table
+from scalework.streaming.ingest import IngestFolders, ingest_incrementally, read_ingested
 
 SPLIT_SEED = 2019
 MODEL_SEED = 7
@@ -393,15 +394,8 @@ def click_ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
     after the input, so a restarted job continues from its committed
     micro-batches instead of starting over.
     """
-    import hashlib
-
-    from scalework.session import shared_dir
-    from scalework.sources.tables import table_path
-    from scalework.streaming.ingest import IngestFolders, ingest_incrementally, read_ingested
-
     source = table_path(root, "click_train")
-    key = hashlib.sha1(source.encode()).hexdigest()[:16]
-    folders = IngestFolders.under(f"{shared_dir(spark)}/scalework/click_ingest_incremental/{key}")
+    folders = IngestFolders.under(job_dir(spark, "click_ingest_incremental", source))
     ingest_incrementally(spark, source + "*", folders)
     typed, _ = read_ingested(spark, folders)
     return typed

@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from scalework.functions.maps import weight_map
 from scalework.operators import graph as g
 from scalework.operators.ranking import extremes
 from scalework.operators.sampling import sample_n
-from scalework.session import run_dir, shared_dir
+from scalework.session import cut_lineage, run_dir, shared_dir
 from scalework.sources.tables import read_table, table_path, write_table
 
 ALPHA = 0.15
@@ -98,6 +99,24 @@ def graph_top_out_degrees(spark: SparkSession, root: str) -> DataFrame:
                                  "position int, node_id bigint, out_degree bigint")
 
 
+def graph_click_distance(spark: SparkSession, root: str, start: int | None = None) -> DataFrame:
+    """The fewest clicks from a start page to every page, null where no links lead.
+
+    By default the start is the page with the largest total out-weight, ties by node id.
+    """
+    lines, edges, _ = _graph(spark, root)
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        nodes = cut_lineage(g.node_table(lines, edges).select("node_id"))
+        if start is None:
+            first = (extremes(g.out_degrees(edges), [F.col("out_degree").desc(), F.col("node_id").asc()], 1).first()
+                     or nodes.agg(F.min("node_id").alias("node_id")).first())
+            start = first["node_id"]
+        return g.click_distances(nodes, edges, start)
+    finally:
+        edges.unpersist()
+
+
 def graph_degree_summary(spark: SparkSession, root: str, n: int = 1000, seed: int = 0) -> DataFrame:
     """Degree report: the ten largest out-degrees, their mean and their whole distribution.
 

@@ -17,10 +17,12 @@ from scalework.operators import metrics as met
 from scalework.operators.ranking import partitioned_sort, top_k_per_group, with_position
 from scalework.operators.sampling import ordered_split
 from scalework.operators.text import class_word_count, word_count
-from scalework.session import run_dir
-from scalework.sources.tables import read_table, write_delimited, write_table
+from scalework.session import job_dir, run_dir
+from scalework.sources.tables import read_table, table_path, write_delimited, write_table
+from scalework.streaming.counts import count_arrivals, read_counts
 
 TRAIN_SHARE = 0.8
+EMAIL_SCHEMA = "doc_id string, label int, subject string, body string"
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -59,6 +61,18 @@ def spam_word_count(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
+def email_word_count_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Count of every word over the emails that have arrived; a rerun adds what arrived since.
+
+    The stream watches ``emails.parquet*`` in the data folder: the table, and
+    any part that lands beside it later.
+    """
+    source = table_path(root, "emails")
+    state = job_dir(spark, "email_word_count_incremental", source)
+    count_arrivals(spark.readStream.schema(EMAIL_SCHEMA).parquet(source + "*"), doc_tokens(), state)
+    return read_counts(spark, state)
+
+
 def spam_raw_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of the bodies split on single spaces, exactly as written; written as text parts."""
     bodies = documents(spark, root).where(F.col("body").isNotNull())

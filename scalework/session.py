@@ -8,6 +8,7 @@ refuses to guess one.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/scalework/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job that goes on where it stopped, one for each ``source``: the same in every run."""
+    return f"{shared_dir(spark)}/scalework/{job}/{hashlib.sha1(source.encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
