@@ -13,12 +13,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scalework.functions.maths import log_prob
 from scalework.operators.ranking import top_k_per_group
 from scalework.operators.text import class_word_count
+from scalework.session import cut_lineage
 
 
 @dataclass
@@ -93,6 +94,54 @@ def predict(model: NaiveBayesModel, docs: DataFrame, tokens: Column, doc_id: str
                              .otherwise(F.lit(a)).cast("int"))
 
 
+def held_out_scores(docs: DataFrame, tokens: Column, part: str, earlier: bool = False, doc_id: str = "doc_id", label: str = "label",
+                    smoothing: float = 1.0) -> DataFrame:
+    """Score every document by a model that never saw its part of the documents.
+
+    A part's model is trained on all other parts or, with ``earlier``, on those
+    of smaller value only, so that no document is scored by later ones. All
+    models come from one count of words by part and class: a model's
+    counts are the sums over its parts. Returns (doc_id, part, label,
+    trained_on, score_0, score_1, prediction), where ``trained_on`` is the
+    number of training documents. Parts without any are left out with
+    ``earlier``, and otherwise score minus infinity. Scores are those of
+    ``predict`` under the model that ``fit_naive_bayes`` would fit.
+    """
+    occurrences = docs.select(doc_id, part, label, F.explode(tokens).alias("word")).groupBy(doc_id, part, label, "word").agg(F.count(F.lit(1)).alias("_n"))
+    own = occurrences.groupBy("word", part).agg(*[F.sum(F.when(F.col(label) == c, F.col("_n")).otherwise(0)).alias(f"own{c}") for c in (0, 1)])
+    # A word has at most one row per part here.
+    word = Window.partitionBy("word")
+    if earlier:
+        before = word.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+        seen = [F.coalesce(F.sum(f"own{c}").over(before), F.lit(0)).alias(f"seen{c}") for c in (0, 1)]
+    else:
+        seen = [(F.sum(f"own{c}").over(word) - F.col(f"own{c}")).alias(f"seen{c}") for c in (0, 1)]
+    words = cut_lineage(own.select("word", part, "own0", "own1", *seen))
+
+    new = F.count_if(F.col("seen0") + F.col("seen1") == 0).alias("new")
+    by_word = {r[part]: r for r in words.groupBy(part).agg(new, F.sum("own0").alias("n0"), F.sum("own1").alias("n1")).collect()}
+    by_doc = {r[part]: r for r in docs.groupBy(part).agg(*[F.count_if(F.col(label) == c).alias(f"d{c}") for c in (0, 1)]).collect()}
+    vocabulary = words.select("word").distinct().count() if not earlier else 0
+    models = []
+    for p in by_doc:
+        others = [q for q in by_doc if (q < p if earlier else q != p)]
+        total = lambda rows, key: sum(rows[q][key] for q in others if q in rows)
+        size = total(by_word, "new") if earlier else vocabulary - (by_word[p]["new"] if p in by_word else 0)
+        docs_of = [total(by_doc, "d0"), total(by_doc, "d1")]
+        log = lambda n: math.log(n / sum(docs_of)) if n else float("-inf")
+        models.append((p, sum(docs_of), *[float(total(by_word, f"n{c}") + smoothing * size) for c in (0, 1)], log(docs_of[0]), log(docs_of[1])))
+    kind = docs.schema[part].dataType.simpleString()
+    models = docs.sparkSession.createDataFrame(models, f"{part} {kind}, trained_on bigint, all0 double, all1 double, prior0 double, prior1 double")
+
+    chance = lambda c: log_prob(F.coalesce(F.try_divide(F.col(f"seen{c}") + smoothing, F.col(f"all{c}")), F.lit(0.0))).alias(f"_lp{c}")
+    known = words.where("seen0 + seen1 > 0").join(models, part).select("word", part, chance(0), chance(1))
+    sums = occurrences.join(known, ["word", part]).groupBy(doc_id).agg(*[F.sum(F.col("_n") * F.col(f"_lp{c}")).alias(f"_s{c}") for c in (0, 1)])
+    scored = docs.select(doc_id, part, label).join(models.where("trained_on > 0") if earlier else models, part).join(sums, doc_id, "left")
+    score = lambda c: (F.col(f"prior{c}") + F.coalesce(F.col(f"_s{c}"), F.lit(0.0))).alias(f"score_{c}")
+    return scored.select(doc_id, part, label, "trained_on", score(0), score(1)).withColumn(
+        "prediction", (F.col("score_1") > F.col("score_0")).cast("int"))
+
+
 def top_words(model: NaiveBayesModel, k: int = 10, label: str = "label", classes=(0, 1)) -> DataFrame:
     """Each word goes to its more probable class (ties to the first); top k per class by prob."""
     a, b = classes

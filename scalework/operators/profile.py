@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scalework.functions.maths import safe_ratio
-from scalework.operators.ranking import top_k_per_group
+from scalework.operators.ranking import exact_percentiles, running_totals, top_k_per_group
 from scalework.operators.tables import unpivot_columns
+from scalework.session import cut_lineage
 
 
 def _explode_wide(wide: DataFrame, cols: Sequence[str], fields: dict[str, callable]) -> DataFrame:
@@ -162,20 +163,15 @@ def label_distribution(df: DataFrame, label: str = "label") -> DataFrame:
 def stats_by_label(df: DataFrame, cols: Sequence[str], label: str = "label") -> DataFrame:
     """present, mean and exact median of each column per label value.
 
-    The exact median keeps a value-to-count map per group, so its memory
-    follows the number of distinct values, not rows.
+    Rows without a label are left out. A label may hold nearly all rows: the
+    medians come from counts spread over many tasks.
     """
-    aggs = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__m"), F.median(x).alias(f"{c}__med")]
-    wide = df.groupBy(label).agg(*aggs)
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("present"),
-                 F.col(f"{c}__m").alias("mean"), F.col(f"{c}__med").alias("median"))
-        for c in cols
-    ]
-    return wide.select(label, F.explode(F.array(*structs)).alias("_r")).select(label, "_r.*")
+    wide = df.where(F.col(label).isNotNull()).groupBy(label).agg(
+        *[F.struct(F.lit(c).alias("column_name"), F.count(c).alias("present"), F.avg(F.col(c).cast("double")).alias("mean")).alias(c) for c in cols])
+    means = wide.select(label, F.explode(F.array(*cols)).alias("_r")).select(label, "_r.*")
+    medians = exact_percentiles(unpivot_columns(df, cols, "double", ids=[label]), [label, "column_name"], "value", [0.5])
+    return means.join(medians, [label, "column_name"], "left").select(
+        label, "column_name", "present", "mean", F.col("percentiles")[0].alias("median"))
 
 
 def top_values(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], k: int = 5) -> DataFrame:
@@ -234,19 +230,15 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles (linear interpolation), 1.5 x IQR whiskers and outliers per group.
 
-    The exact percentiles are one grouped aggregate; the whiskers and the
-    outlier count need the fences, so a second pass joins each value to its
+    The percentiles come from counts spread over many tasks; the whiskers and
+    the outlier count need the fences, so a second pass joins each value to its
     group's (one row per group) fences. The number of groups is not bounded
     here, so the join strategy is left to adaptive execution, which
-    broadcasts the fences once their measured size is small. The exact
-    percentile keeps one count per distinct value of a group, which is
-    bounded for rounded measurements but not for arbitrary doubles.
+    broadcasts the fences once their measured size is small.
     """
     data = df.where(F.col(value).isNotNull() & F.col(by).isNotNull()).select(by, F.col(value).cast("double").alias("_v"))
-    q = data.groupBy(by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.percentile(F.col("_v"), [0.25, 0.5, 0.75]).alias("_q"),
-    ).select(by, "rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_percentiles(data, [by], "_v", [0.25, 0.5, 0.75])
+    q = q.select(by, "rows", *[F.col("percentiles")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_f = F.col("q1") - 1.5 * F.col("iqr")
     hi_f = F.col("q3") + 1.5 * F.col("iqr")
@@ -365,3 +357,49 @@ def with_group_mean(df: DataFrame, value: str, by: str, name: str) -> DataFrame:
     means = df.groupBy(by).agg(F.avg(F.col(value).cast("double")).alias(name)).withColumnRenamed(by, "_k")
     out = df.join(means, df[by].eqNullSafe(means["_k"]), "left")
     return out.drop("_k")
+
+
+def distribution_drift(old: DataFrame, new: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """How far each column of ``new`` is from the same column of ``old``.
+
+    One row per column: ``old_missing`` and ``new_missing`` (share of rows
+    without a value), ``unseen`` (share of all new rows whose value never occurs
+    in ``old``) and ``distance``, from 0 for equal distributions to 1 for no value
+    in common. For numeric columns it is the largest gap between the two
+    running distributions, for the others half the summed difference of the
+    values' shares. A share or distance without rows to divide by is NULL.
+
+    Both tables are counted by value first, so a heavy value costs one row per
+    task, and the running distributions are spread over many tasks.
+    """
+    rows = {"old": old.count(), "new": new.count()}
+
+    def counted(cols, kind):
+        side = lambda df, is_new: unpivot_columns(df, cols, kind).select("column_name", "value", F.lit(is_new).alias("_new"))
+        both = side(old, 0).unionAll(side(new, 1))
+        return both.groupBy("column_name", "value").agg(F.count_if(F.col("_new") == 0).alias("old"), F.count_if(F.col("_new") == 1).alias("new"))
+
+    share = lambda count, total: F.try_divide(count.cast("double"), total)
+    total = lambda side: F.sum(F.when(F.col("value").isNotNull(), F.col(side)))
+    empty = lambda side: F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col(side))), F.lit(0))
+    parts = []
+    for cols, kind in ((numeric, "bigint"), (categorical, "string")):
+        if not cols:
+            continue
+        counts = cut_lineage(counted(cols, kind))
+        totals = counts.groupBy("column_name").agg(
+            total("old").alias("_old"), total("new").alias("_new"), share(empty("old"), F.lit(rows["old"])).alias("old_missing"),
+            share(empty("new"), F.lit(rows["new"])).alias("new_missing"),
+            share(F.coalesce(F.sum(F.when(F.col("value").isNotNull() & (F.col("old") == 0), F.col("new"))), F.lit(0)), F.lit(rows["new"])).alias("unseen"))
+        present = counts.where(F.col("value").isNotNull())
+        gap = lambda a, b: F.abs(share(F.col(a), F.col("_old")) - share(F.col(b), F.col("_new")))
+        if kind == "bigint":
+            present = running_totals(present, ["column_name"], [F.col("value").asc()], {"old": "_old_upto", "new": "_new_upto"})
+            distance = F.max(gap("_old_upto", "_new_upto"))
+        else:
+            distance = F.sum(gap("old", "new")) / 2
+        apart = present.join(totals, "column_name").groupBy("column_name").agg(distance.alias("distance"))
+        parts.append(totals.join(apart, "column_name", "left").select("column_name", "old_missing", "new_missing", "unseen", "distance"))
+    names = old.sparkSession.createDataFrame([(c,) for c in [*numeric, *categorical]], "column_name string")
+    found = parts[0] if len(parts) == 1 else parts[0].unionAll(parts[1])
+    return names.join(found, "column_name", "left")  # tables without any row still have columns

@@ -78,6 +78,47 @@ def with_position(df: DataFrame, order: Sequence[Column], position: str = "posit
     return out.drop("_pid", "_mid", "_off")
 
 
+def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column], totals: dict[str, str]) -> DataFrame:
+    """Add running sums in ``order`` within each group: ``totals`` names a new column for each column summed.
+
+    Groups and their order are range partitioned together, so a large group is
+    shared by many tasks. Each part is summed by itself and then raised by the
+    sum of the group's earlier parts, of which there is one row per part and
+    group. Rows that tie in ``order`` are summed one after another.
+    """
+    tagged = cut_lineage(df.orderBy(*group, *order).withColumn("_part", F.spark_partition_id())
+                         .withColumn("_row", F.monotonically_increasing_id()))
+    keys = ["_part", *group]
+    sums = tagged.groupBy(*keys).agg(*[F.sum(c).alias(f"_sum_{c}") for c in totals])
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(*keys, *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in totals])
+    within = Window.partitionBy(*keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.select("*", *[F.sum(c).over(within).alias(name) for c, name in totals.items()])
+    raised = summed.join(before, keys).withColumns({name: F.col(name) + F.col(f"_before_{c}") for c, name in totals.items()})
+    return raised.select(*df.columns, *totals.values())
+
+
+def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """(by..., rows, percentiles): exact percentiles of ``value`` per group, interpolated linearly.
+
+    NULL values are ignored, and rows with a NULL in ``by`` are left out. Values
+    are counted first, and ranks come from running totals of the counts, so
+    no task holds a group's values, however many distinct ones there are.
+    """
+    present = df.dropna(subset=[*by, value])
+    counts = running_totals(present.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n")), by, [F.col(value).asc()], {"_n": "_upto"})
+    all_rows = counts.groupBy(*by).agg(F.sum("_n").alias("rows"))
+    picks = []
+    for share in shares:
+        place = F.lit(float(share)) * (F.col("rows") - 1)
+        at = lambda rank: F.max(F.when((rank >= F.col("_upto") - F.col("_n")) & (rank < F.col("_upto")), F.col(value).cast("double")))
+        low, high = F.floor(place), F.ceil(place)
+        picks.append(F.struct(F.max(place - low).alias("part"), at(low).alias("low"), at(high).alias("high")))
+    found = counts.join(all_rows, list(by)).groupBy(*by, "rows").agg(F.array(*picks).alias("_found"))
+    between = lambda p: F.when(p["part"] == 0, p["low"]).otherwise((1 - p["part"]) * p["low"] + p["part"] * p["high"])
+    return found.select(*by, "rows", F.transform("_found", between).alias("percentiles"))
+
+
 def rank_statistics(long: DataFrame, ranks: Sequence[int], group: str = "column_name",
                     value: str = "value") -> DataFrame:
     """Exact k-th smallest ``value`` per ``group`` for each k in ``ranks``.

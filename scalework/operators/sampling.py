@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scalework.operators.ranking import with_position
@@ -71,6 +71,11 @@ def assign_folds(df: DataFrame, k: int, seed: int, name: str = "fold") -> DataFr
     return with_draw(df, seed).withColumn(name, F.least(F.floor(F.col("_u") * k).cast("int"), F.lit(k - 1))).drop("_u")
 
 
+def fold_of(key: str, k: int, seed: int) -> Column:
+    """A fold 0..k-1 for each value of ``key``, uniform and independent of all other rows."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(k)).cast("int")
+
+
 def ordered_split(df: DataFrame, key: str, share: float, part: str = "part",
                   first: str = "train", rest: str = "test") -> DataFrame:
     """The first ``floor(share * n)`` rows by unique ``key`` are ``first``, the rest ``rest``.

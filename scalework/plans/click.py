@@ -22,7 +22,7 @@ from scalework.operators.ranking import frequency_rank, with_position
 from scalework.operators.sampling import random_split
 from scalework.operators.tables import complete_cases, fill_constant
 from scalework.operators.trees import assemble, click_probability, estimator, sweep
-from scalework.operators.metrics import area_under_pr, area_under_roc, log_loss, score_report
+from scalework.operators.metrics import score_report
 from scalework.session import job_dir, run_dir
 from scalework.sources.click import CAT_COLS, FEATURE_COLS, INT_COLS, ingest_click_log, read_click_log
 from scalework.sources.tables import read_table, table_path, write_table
@@ -375,14 +375,15 @@ def click_predict_export(spark: SparkSession, root: str) -> DataFrame:
 
 def click_rate_score_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The c6 click rate used as a score: log loss and exact ROC / PR areas."""
-    scored = prof.with_group_mean(typed_log(spark, root).select("label", "c6"), "label", "c6", "p").cache()
-    try:
-        ll = scored.agg(F.avg(log_loss(scored, "label", "p"))).first()[0]
-        auroc = area_under_roc(scored, "label", "p")
-        auprc = area_under_pr(scored, "label", "p")
-    finally:
-        scored.unpersist()
-    return spark.createDataFrame([(ll, auroc, auprc)], "log_loss double, auroc double, auprc double")
+    scored = prof.with_group_mean(typed_log(spark, root).select("label", "c6"), "label", "c6", "p")
+    report = score_report(scored, "label", "p")
+    return spark.createDataFrame([(report["log_loss"], report["auroc"], report["auprc"])], "log_loss double, auroc double, auprc double")
+
+
+def click_log_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each feature of the unlabelled log is from the labelled one, before a model of one scores the other."""
+    drift = prof.distribution_drift(typed_log(spark, root), read_click_log(spark, root, "click_test"), INT_COLS, CAT_COLS)
+    return drift.select("column_name", F.col("old_missing").alias("train_missing"), F.col("new_missing").alias("test_missing"), "unseen", "distance")
 
 
 def click_ingest_incremental(spark: SparkSession, root: str) -> DataFrame:

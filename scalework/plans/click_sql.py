@@ -237,12 +237,28 @@ SELECT ll.log_loss, roc.auroc, prc.auprc FROM ll, roc, prc
 """
 
 
+def _drift_part(c: str, numeric: bool) -> str:
+    shares = (f"SELECT v, coalesce(a.n, 0) / (SELECT count({c}) FROM t) AS s, coalesce(b.n, 0) / (SELECT count({c}) FROM u) AS r "
+              f"FROM (SELECT {c} AS v, count(*) AS n FROM t WHERE {c} IS NOT NULL GROUP BY {c}) a "
+              f"FULL JOIN (SELECT {c} AS v, count(*) AS n FROM u WHERE {c} IS NOT NULL GROUP BY {c}) b USING (v)")
+    distance = (f"SELECT max(abs(x)) FROM (SELECT sum(s - r) OVER (ORDER BY v) AS x FROM ({shares}))" if numeric
+                else f"SELECT sum(abs(s - r)) / 2 FROM ({shares})")
+    return (f"SELECT '{c}' AS column_name, (SELECT count(*) - count({c}) FROM t) / (SELECT count(*) FROM t) AS train_missing, "
+            f"(SELECT count(*) - count({c}) FROM u) / (SELECT count(*) FROM u) AS test_missing, "
+            f"(SELECT count(*) FROM u WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM t WHERE {c} IS NOT NULL)) "
+            f"/ (SELECT count(*) FROM u) AS unseen, ({distance}) AS distance")
+
+
+CLICK_LOG_DRIFT = f"WITH t AS MATERIALIZED ({TYPED_CLICK}), u AS MATERIALIZED ({TYPED_CLICK_TEST})\n" + _union(
+    [_drift_part(c, True) for c in INTS] + [_drift_part(c, False) for c in CATS])
+
 REFERENCE = {
     "click_ingest": CLICK_INGEST,
     "click_missing_counts": CLICK_MISSING_COUNTS,
     "click_label_distribution": CLICK_LABEL_DISTRIBUTION,
     "click_profile": CLICK_PROFILE,
     "click_prune_columns": CLICK_PRUNE_COLUMNS,
+    "click_log_drift": CLICK_LOG_DRIFT,
     "click_stats_by_label": CLICK_STATS_BY_LABEL,
     "click_top_values": CLICK_TOP_VALUES,
     "click_histograms": CLICK_HISTOGRAMS,

@@ -15,7 +15,7 @@ from scalework.functions.text import join_text, regex_tokens, space_tokens
 from scalework.operators import bayes
 from scalework.operators import metrics as met
 from scalework.operators.ranking import partitioned_sort, top_k_per_group, with_position
-from scalework.operators.sampling import ordered_split
+from scalework.operators.sampling import fold_of, ordered_split
 from scalework.operators.text import class_word_count, word_count
 from scalework.session import job_dir, run_dir
 from scalework.sources.tables import read_table, table_path, write_delimited, write_table
@@ -186,3 +186,29 @@ def spam_nb_top_words(spark: SparkSession, root: str) -> DataFrame:
     """Ten most indicative words per class under the smoothed model."""
     model, _ = _train_model(spark, root, 1.0, "spam_nb_top_words")
     return bayes.top_words(model, 10, "label")
+
+
+def spam_nb_cross_validate(spark: SparkSession, root: str, folds: int = 5, seed: int = 0) -> DataFrame:
+    """Every email scored by a smoothed model of the other folds; metrics per fold and over all are written beside the scores."""
+    dst = run_dir(spark, "spam_nb_cross_validate")
+    docs = documents(spark, root).withColumn("fold", fold_of("doc_id", folds, seed))
+    scores = write_table(bayes.held_out_scores(docs, doc_tokens(), "fold"), f"{dst}/scores")
+    overall = met.binary_metrics(scores).select(F.lit(None).cast("int").alias("fold"), "*")
+    met.binary_metrics(scores, by=["fold"]).unionByName(overall).write.parquet(f"{dst}/metrics")
+    return scores.select("doc_id", "label", "fold", "score_0", "score_1", "prediction")
+
+
+def spam_nb_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Every month's emails scored by a smoothed model of all earlier months.
+
+    The month is read from the message id. Messages without a valid date there
+    are written aside, as are metrics per month.
+    """
+    dst = run_dir(spark, "spam_nb_backtest")
+    date = F.get(F.split("doc_id", "[.]"), 1)
+    valid = F.coalesce(date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & date.try_cast("date").isNotNull(), F.lit(False))
+    docs = documents(spark, root).withColumn("month", F.when(valid, F.substring(date, 1, 7)))
+    docs.where("month is null").drop("month").write.parquet(f"{dst}/undated")
+    scores = write_table(bayes.held_out_scores(docs.where("month is not null"), doc_tokens(), "month", earlier=True), f"{dst}/scores")
+    met.binary_metrics(scores, by=["month"]).write.parquet(f"{dst}/metrics")
+    return scores.select("doc_id", "month", "label", "trained_on", "score_0", "score_1", "prediction")
