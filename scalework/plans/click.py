@@ -24,8 +24,8 @@ from scalework.operators.tables import complete_cases, fill_constant
 from scalework.operators.trees import assemble, click_probability, estimator, sweep
 from scalework.operators.metrics import score_report
 from scalework.session import job_dir, run_dir
-from scalework.sources.click import CAT_COLS, FEATURE_COLS, INT_COLS, ingest_click_log, read_click_log
-from scalework.sources.tables import read_table, table_path, write_table
+from scalework.sources.click import CAT_COLS, FEATURE_COLS, INT_COLS, ingest_click_log, read_click_log, type_click_log
+from scalework.sources.tables import read_table, table_path, with_row_id, write_table
 from scalework.streaming.ingest import IngestFolders, ingest_incrementally, read_ingested
 
 SPLIT_SEED = 2019
@@ -144,7 +144,8 @@ def click_fill_zero(spark: SparkSession, root: str) -> DataFrame:
 
 def split_log(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Typed rows tagged 'train' (about 80%) or 'valid', repeatably for ``seed``."""
-    return random_split(typed_log(spark, root), [0.8, 0.2], seed, ["train", "valid"], name="split")
+    rows = type_click_log(with_row_id(read_table(spark, root, "click_train")), keep=["_row"])
+    return random_split(rows, [0.8, 0.2], seed, ["train", "valid"], name="split", row_id="_row").drop("_row")
 
 
 def click_train_valid_split(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from scalework.functions.maps import weight_map
 from scalework.operators import graph as g
 from scalework.operators.ranking import extremes
-from scalework.operators.sampling import sample_n
+from scalework.operators.sampling import sample_fraction, sample_n
 from scalework.session import cut_lineage, run_dir, shared_dir
 from scalework.sources.tables import read_table, table_path, write_table
 
@@ -127,7 +127,7 @@ def graph_degree_summary(spark: SparkSession, root: str, n: int = 1000, seed: in
     degree = F.aggregate(weights, F.lit(0).cast("bigint"), lambda total, w: total + w)
     listed = (read_table(spark, root, "link_lists").select("node_id", degree.alias("degree")).filter("degree is not null")
               .groupBy("node_id").agg(F.max("degree").alias("degree")))
-    sample_n(listed, n, seed).write.parquet(f"{run_dir(spark, 'graph_degree_summary')}/sample")
+    sample_n(listed, n, seed, row_id="node_id").write.parquet(f"{run_dir(spark, 'graph_degree_summary')}/sample")
     place = lambda *order: F.row_number().over(Window.orderBy(*order)).alias("position")
     value = F.col("degree").cast("double").alias("value")
     largest = extremes(listed, [F.col("degree").desc(), F.col("node_id").asc()], 10)
@@ -148,8 +148,8 @@ def graph_page_sample(spark: SparkSession, root: str, share: float = 0.05, seed:
     and changed links leave the choice among the others as it was.
     """
     lines, edges, _ = _graph(spark, root)
-    kept = lambda c: F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(c)), 11) / F.lit(float(2**53)) < share
-    lists = g.adjacency_lists(g.node_table(lines, edges).filter(kept("node_id")), edges.filter(kept("src")))
+    kept = lambda rows, page: sample_fraction(rows, share, seed, row_id=page)
+    lists = g.adjacency_lists(kept(g.node_table(lines, edges), "node_id"), kept(edges, "src"))
     return lists.select("node_id", F.col("neighbors").alias("links"))
 
 

@@ -16,7 +16,7 @@ from scalework.operators.sampling import sample_fraction, sample_n
 from scalework.operators.tables import distinct_rows
 from scalework.operators.text import weighted_word_count
 from scalework.session import run_dir
-from scalework.sources.tables import read_table, write_table
+from scalework.sources.tables import read_table, with_row_id, write_table
 
 # Stopwords left out of the synonym vocabulary.
 STOPWORDS = [
@@ -143,12 +143,12 @@ def ngram_ranking_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 def ngram_sample_fraction(spark: SparkSession, root: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """Repeatable one-percent Bernoulli sample of the rows."""
-    return sample_fraction(ngrams(spark, root), 0.01, seed)
+    return sample_fraction(with_row_id(ngrams(spark, root)), 0.01, seed, row_id="_row").drop("_row")
 
 
 def ngram_sample_n(spark: SparkSession, root: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """Exactly min(1000, N) rows drawn without replacement."""
-    return sample_n(ngrams(spark, root), 1000, seed)
+    return sample_n(with_row_id(ngrams(spark, root)), 1000, seed, row_id="_row").drop("_row")
 
 
 def ngram_global_positions(spark: SparkSession, root: str) -> DataFrame:

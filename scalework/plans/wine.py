@@ -21,7 +21,7 @@ from scalework.operators.ranking import rank_statistics
 from scalework.operators.sampling import assign_folds, random_split
 from scalework.operators.tables import complete_cases, union_tagged, unpivot_columns
 from scalework.session import run_dir
-from scalework.sources.tables import table_path, write_table
+from scalework.sources.tables import table_path, with_row_id, write_table
 
 MEASURES = [
     "fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides",
@@ -38,15 +38,15 @@ CV_STEPS = 5
 SEED = 2018
 
 
-def wine_table(spark: SparkSession, root: str) -> DataFrame:
-    """Red and white rows with a color tag, read with a declared schema."""
-    red = spark.read.schema(WINE_SCHEMA).parquet(table_path(root, "wine_red"))
-    white = spark.read.schema(WINE_SCHEMA).parquet(table_path(root, "wine_white"))
-    return union_tagged({1.0: red, 0.0: white}, "color")
+def wine_table(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
+    """Red and white rows with a color tag, read with a declared schema; ``numbered`` rows have an id in ``_row``."""
+    read = lambda name: spark.read.schema(WINE_SCHEMA).parquet(table_path(root, name))
+    tables = {1.0: read("wine_red"), 0.0: read("wine_white")}
+    return union_tagged({tag: with_row_id(table) if numbered else table for tag, table in tables.items()}, "color")
 
 
-def regression_rows(spark: SparkSession, root: str) -> DataFrame:
-    return complete_cases(wine_table(spark, root), FEATURES + [TARGET])
+def regression_rows(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
+    return complete_cases(wine_table(spark, root, numbered), FEATURES + [TARGET])
 
 
 def wine_load(spark: SparkSession, root: str) -> DataFrame:
@@ -168,8 +168,8 @@ def wine_residual_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cv_setup(spark: SparkSession, root: str):
-    rows, std = _standardized(spark, root)
-    folded = assign_folds(rows, CV_FOLDS, SEED)
+    _, std = _standardized(spark, root)
+    folded = assign_folds(regression_rows(spark, root, numbered=True), CV_FOLDS, SEED, row_id="_row")
     per_fold = lin.fold_moments(folded, std.columns(), F.col(TARGET), "fold")
     total = None
     for fm in per_fold.values():
@@ -229,7 +229,7 @@ def wine_compare_models(spark: SparkSession, root: str) -> DataFrame:
     Standardisation is fitted on the training part only; both parts'
     moments come from one grouped pass.
     """
-    rows = random_split(regression_rows(spark, root), [0.8, 0.2], SEED, ["train", "test"], name="part")
+    rows = random_split(regression_rows(spark, root, numbered=True), [0.8, 0.2], SEED, ["train", "test"], name="part", row_id="_row")
     std = lin.fit_standardizer(rows.where(F.col("part") == "train"), FEATURES, ddof=0)
     parts = lin.fold_moments(rows, std.columns(), F.col(TARGET), "part")
     train, test = parts["train"], parts["test"]

@@ -7,6 +7,8 @@ runs inside the scan stage with no shuffle at any scale.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ def typed_columns(df: DataFrame) -> list[Column]:
     return cols
 
 
-def type_click_log(raw: DataFrame) -> DataFrame:
-    """Typed rows of the lines that pass validation; failing lines are left out."""
-    return raw.where(rejection_reason(raw).isNull()).select(*typed_columns(raw))
+def type_click_log(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of the lines that pass validation, and further columns to ``keep``; failing lines are left out."""
+    return raw.where(rejection_reason(raw).isNull()).select(*typed_columns(raw), *keep)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str) -> str:
@@ -15,6 +16,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def with_row_id(df: DataFrame, name: str = "_row") -> DataFrame:
+    """Number each row of a Parquet table just read by its file and its place there.
+
+    Repeated rows get different numbers. A number doesn't depend on how the scan
+    is cut into tasks, nor on the folder that the table lies in.
+    """
+    return df.withColumn(name, F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index"))
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back."""
     df.write.mode(mode).parquet(path)

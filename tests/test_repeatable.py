@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scalework.functions.maps import is_weight_map, weight_map
 from scalework.operators.sampling import assign_folds, ordered_split, random_split, sample_fraction, sample_n
+from scalework.sources.tables import with_row_id
 from scalework.plans import graph
 from scalework.session import run_dir
 
@@ -54,6 +55,21 @@ def test_draws_do_not_depend_on_partitions(spark, draw):
     assert results[0] == results[1] == results[2]
 
 
+def test_draws_from_a_stored_table_need_no_shuffle(spark):
+    path = f"{run_dir(spark, 'test_draws')}/rows"
+    spark.range(40_000).select((F.col("id") % 3).alias("a")).repartition(3).write.parquet(path)
+    read = lambda: with_row_id(spark.read.parquet(path))
+    plan = random_split(read(), [8, 2], 5, ["train", "test"], row_id="_row")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert read().select("_row").distinct().count() == 40_000
+    chosen = []
+    for size in ("1m", "4k"):  # few large tasks and many small ones
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        chosen.append({r["_row"] for r in sample_fraction(read(), 0.3, 5, row_id="_row").collect()})
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert chosen[0] == chosen[1] and abs(len(chosen[0]) - 12_000) < 400
+
+
 def test_copies_are_drawn_independently(spark):
     copies = spark.range(250_000).select(F.lit("same").alias("a"))
     assert 0.49 < sample_fraction(copies, 0.5, 1).count() / 250_000 < 0.51
