@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scalework.functions.text import token_set
+from scalework.operators.ranking import top_k_per_group
+from scalework.session import cut_lineage
 
 
 # -- per-row pairs -----------------------------------------------------------
@@ -166,21 +168,51 @@ def top_jaccard(sets: DataFrame, item: str, tokens: str, k: int = 10, start: flo
                 block_size: int = 2000) -> DataFrame:
     """The k pairs with the highest Jaccard similarity, ties by (a, b); exact.
 
-    Starts at threshold ``start``: with prefix filtering only pairs that can
-    reach it are generated, then verified exactly. If fewer than k verified
-    pairs reach the threshold it is halved and the search repeats; below
-    1/1000 the whole index is used, which covers every pair sharing a word.
-    A high start keeps the prefixes short (a tenth of each set at 0.9), and
-    corpora with near copies find their top pairs in that first round.
+    Items with equal sets form a class, which is compared with other classes
+    once, however many copies it has. Only a class's first k + 1 items can be
+    in the result: any other item's pairs come after k pairs of those. If copies
+    alone give k pairs, no sets are compared.
+
+    Otherwise the search starts at threshold ``start``: with prefix filtering
+    only pairs that can reach it are generated, then verified exactly. If fewer
+    than k verified pairs reach the threshold it is halved and the search
+    repeats; below 1/1000 the whole index is used, which covers every pair
+    sharing a word. A high start keeps the prefixes short (a tenth of each set
+    at 0.9), and corpora with near copies find their top pairs in that first round.
     """
-    base = sets.select(F.col(item).alias("item"), F.array_distinct(F.col(tokens)).alias("_s")).where(F.size("_s") > 0)
-    base = base.cache()
+    spark = sets.sparkSession
+    given = sets.select(F.col(item).alias("item"), F.array_distinct(F.col(tokens)).alias("_s")).where(F.size("_s") > 0)
+    content = F.sha2(F.array_join(F.array_sort("_s"), "\0"), 256)
+    firsts = cut_lineage(top_k_per_group(given.select("item", content.alias("_class"), F.size("_s").alias("_size")), ["_class"],
+                                         [F.col("item").asc()], k + 1, "_nth"))
+    one, other = firsts.alias("x"), firsts.alias("y")
+    copies = one.join(other, (F.col("x._class") == F.col("y._class")) & (F.col("x.item") < F.col("y.item"))).select(
+        F.col("x.item").alias("a"), F.col("y.item").alias("b"), F.col("x._size").cast("bigint").alias("shared"), F.lit(1.0).alias("jaccard"))
+    best = [tuple(r) for r in copies.orderBy("a", "b").limit(k).collect()]
+    if len(best) < k:
+        distinct = given.join(firsts.where("_nth = 1").select("item"), "item")
+        best = _search(distinct, firsts, best, k, start, block_size)
+    return spark.createDataFrame(best, "a string, b string, shared bigint, jaccard double")
+
+
+def _expand(pairs: list[tuple], firsts: DataFrame) -> list[tuple]:
+    """The pairs of items behind at most k pairs of classes, each class named by its first item."""
+    named = firsts.where((F.col("_nth") == 1) & F.col("item").isin([x for pair in pairs for x in pair[:2]]))
+    rows = firsts.join(named.select("_class", F.col("item").alias("name")), "_class").select("name", "item").collect()
+    items: dict[str, list[str]] = {}
+    for row in rows:
+        items.setdefault(row["name"], []).append(row["item"])
+    return [(min(x, y), max(x, y), shared, jaccard) for a, b, shared, jaccard in pairs for x in items[a] for y in items[b]]
+
+
+def _search(distinct: DataFrame, firsts: DataFrame, copies: list[tuple], k: int, start: float, block_size: int) -> list[tuple]:
+    """The k best pairs of items, from fewer than k pairs of copies and the best pairs of different sets."""
+    base = distinct.cache()
+    occ = base.select("item", F.explode("_s").alias("feature"), F.size("_s").alias("size"))
+    df_ = occ.groupBy("feature").agg(F.count(F.lit(1)).alias("_df"))
+    postings = occ.join(df_, "feature").withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("item").orderBy("_df", "feature"))).cache()
     try:
-        occ = base.select("item", F.explode("_s").alias("feature"), F.size("_s").alias("size"))
-        df_ = occ.groupBy("feature").agg(F.count(F.lit(1)).alias("_df"))
-        postings = occ.join(df_, "feature").withColumn(
-            "_pos", F.row_number().over(Window.partitionBy("item").orderBy("_df", "feature")))
-        postings = postings.cache()
         t = start
         while True:
             cand = _candidates(postings, t, block_size)
@@ -193,13 +225,11 @@ def top_jaccard(sets: DataFrame, item: str, tokens: str, k: int = 10, start: flo
             scored = scored.where(F.col("shared") > 0)
             hits = scored.where(F.col("jaccard") >= t) if t > 0 else scored
             top = hits.orderBy(F.col("jaccard").desc(), F.col("a").asc(), F.col("b").asc()).limit(k)
-            found = top.select("a", "b", "shared", "jaccard").collect()
-            if len(found) >= k or t == 0:
-                break
+            found = [tuple(r) for r in top.select("a", "b", "shared", "jaccard").collect()]
+            best = copies + (_expand(found, firsts) if found else [])
+            if len(best) >= k or t == 0:
+                return sorted(best, key=lambda pair: (-pair[3], pair[0], pair[1]))[:k]
             t = t / 2 if t > 1e-3 else 0.0
-        spark = sets.sparkSession
-        return spark.createDataFrame([tuple(r) for r in found], "a string, b string, shared bigint, jaccard double")
     finally:
+        postings.unpersist()
         base.unpersist()
-        if "postings" in locals():
-            postings.unpersist()

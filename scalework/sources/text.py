@@ -9,8 +9,16 @@ stray quote character stays part of the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scalework.operators.tables import unpivot_columns
+from scalework.sources.tables import table_path, write_table
 
 # Column layouts of the tab-separated inputs.
 DOCUMENT_SCHEMA = "doc_id string, label int, subject string, body string"
@@ -67,3 +75,77 @@ def lines_to_columns(lines: DataFrame, names: list[str], sep: str = "\t") -> Dat
     """Split each text line into named string fields; missing fields are NULL."""
     parts = F.split(F.col("value"), sep, -1)
     return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
+
+
+# -- checked loading -----------------------------------------------------------
+
+def _is_header(line: Column, names: Sequence[str], sep: str) -> Column:
+    """Whether a line names the columns; quotes, case and spaces in the names don't matter."""
+    return F.translate(F.lower(line), ' "', "_") == sep.join(names)
+
+
+def parse_lines(lines: DataFrame, schema: str, sep: str = "\t", header: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, lines set aside with a reason) of delimited text without quoting.
+
+    ``lines`` has a column ``value``, and ``schema`` names and types the fields
+    in order. An empty field is NULL. A line is set aside when it has another
+    number of fields, or a number field that is no number of its type.
+    """
+    fields = T.StructType.fromDDL(schema).fields
+    if header:
+        lines = lines.where(~_is_header(F.col("value"), [f.name for f in fields], sep))
+    parts = F.split("value", f"\\Q{sep}\\E", -1)
+    given = [F.nullif(F.get("_parts", F.lit(i)), F.lit("")) for i in range(len(fields))]
+    typed = [text if isinstance(f.dataType, T.StringType) else text.try_cast(f.dataType) for text, f in zip(given, fields)]
+    reason = F.when(F.size("_parts") != len(fields), F.lit(f"not {len(fields)} fields"))
+    for text, value, f in zip(given, typed, fields):
+        if not isinstance(f.dataType, T.StringType):
+            reason = reason.when(text.isNotNull() & value.isNull(), F.lit(f"{f.name} is not a {f.dataType.simpleString()}"))
+    tagged = lines.select("value", parts.alias("_parts")).withColumn("reason", reason)
+    good = tagged.where("reason is null").select(*[value.alias(f.name) for value, f in zip(typed, fields)])
+    return good, tagged.where("reason is not null").select("value", "reason")
+
+
+def control_totals(df: DataFrame) -> DataFrame:
+    """rows, missing, distinct_values and control_total of every column of a table.
+
+    The control total is the sum of a number column or the number of characters
+    of a text column, 0 without values. Cells are counted by value first, so a
+    heavy value costs one row per task.
+    """
+    names = {text: [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) == text] for text in (True, False)}
+    counts = unpivot_columns(df, df.columns, "string").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    size = F.when(F.col("column_name").isin(names[True]), F.char_length("value")).otherwise(F.col("value").try_cast("double"))
+    found = counts.groupBy("column_name").agg(
+        F.sum("_n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("_n")).otherwise(0)).alias("missing"),
+        F.count("value").alias("distinct_values"), F.coalesce(F.sum(F.col("_n") * size), F.lit(0.0)).alias("control_total"))
+    none = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string").join(found, "column_name", "left")
+    return none.fillna(0).select("column_name", "rows", "missing", "distinct_values", "control_total")
+
+
+@dataclass(frozen=True)
+class TextSource:
+    """A folder of delimited text: where it lies, its fields, and which of them to load (all by default)."""
+
+    path: str
+    schema: str
+    sep: str = "\t"
+    header: bool = False
+    keep: tuple[str, ...] = ()
+
+
+def load_text_files(spark: SparkSession, sources: Mapping[str, TextSource], dst: str) -> DataFrame:
+    """Load text files into typed tables and report control totals for every column (``source``, ``column_name``...).
+
+    Each source becomes the Parquet table ``<dst>/<name>.parquet``. Lines that do
+    not parse are written to ``<dst>/rejected/<name>`` with the reason.
+    """
+    reports = []
+    for name, source in sources.items():
+        # Only line feeds end a line.
+        lines = spark.read.option("lineSep", "\n").text(source.path)
+        good, bad = parse_lines(lines, source.schema, source.sep, source.header)
+        bad.write.parquet(f"{dst}/rejected/{name}")
+        table = write_table(good.select(*source.keep) if source.keep else good, table_path(dst, name))
+        reports.append(control_totals(table).select(F.lit(name).alias("source"), "*"))
+    return reduce(DataFrame.unionAll, reports)

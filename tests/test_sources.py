@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from scalework.sources.tables import from_rows, write_delimited
-from scalework.sources.text import (lines_to_columns, read_documents, read_lines, read_ngrams, read_node_index,
+from scalework.sources.text import (TextSource, lines_to_columns, load_text_files, read_documents, read_lines, read_ngrams, read_node_index,
                                     read_numeric_csv)
 from scalework.sources.xml import read_xml, write_xml
 
@@ -101,3 +101,18 @@ def test_xml_round_trip_nested_records(spark):
     assert bodies == ["Hello & welcome", "<b>bold</b> reply"]
     second = back[2]["Posts"]["Post"]
     assert [p["Body"] for p in second] == ["one post"]
+
+
+def test_loading_sets_aside_lines_that_do_not_parse(spark, tmp_path):
+    # Lines made up for the test, some malformed.
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes('"odd id" ;"n"\n " x\\ ";1\n;-2\nzwei;2.5\nonly one\n\na;b;3\nlang;99999999999999999999\nü;\n ü ;7\n ü ;7\n'.encode())
+    source = TextSource(f"file://{folder}", "odd_id_ string, n bigint", ";", header=True)
+    report = load_text_files(spark, {"things": source}, f"file://{tmp_path}/out")
+    table = spark.read.parquet(f"file://{tmp_path}/out/things.parquet")
+    assert sorted(map(tuple, table.collect()), key=str) == sorted([(' " x\\ "', 1), (None, -2), ("ü", None), (" ü ", 7), (" ü ", 7)], key=str)
+    reasons = {r["value"]: r["reason"] for r in spark.read.parquet(f"file://{tmp_path}/out/rejected/things").collect()}
+    assert reasons == {"zwei;2.5": "n is not a bigint", "only one": "not 2 fields", "": "not 2 fields", "a;b;3": "not 2 fields",
+                       "lang;99999999999999999999": "n is not a bigint"}
+    assert {tuple(r) for r in report.collect()} == {("things", "odd_id_", 5, 1, 3, 14.0), ("things", "n", 5, 1, 3, 13.0)}
