@@ -14,7 +14,7 @@ from scalework.llm.matches import found, gaps, rewritten
 
 ROUNDS = 6
 # The address starts where its run of characters starts, so long runs without "@" are read once.
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 # 13 to 19 digits in one piece, or in groups of 4-4-4-4 or 4-6-5.
 CARD = (r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})(?![0-9])")
 _NEXT = r"(?:(?:[ \u00a0\u202f./-]| ?\(|\)[ -]?)?[0-9])"  # a digit, with what may stand between it and the one before
@@ -90,11 +90,15 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.transform(F.split(F.reverse(digits), ""), lambda c: c.cast("int")), doubled), F.lit(0), lambda a, b: a + b)
 
 
+def _is_card(digits: Column) -> Column:
+    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
+    return F.pmod(_luhn_sum(body) + F.substring(digits, -1, 1).cast("int"), F.lit(10)) == 0
+
+
 def card_pseudonym(card: Column, key: str) -> Column:
     """Another card number with a right check digit; what fails the check is no card and stays."""
     def swap(digits: Column) -> Column:
-        body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-        valid = F.pmod(_luhn_sum(body) + F.substring(digits, -1, 1).cast("int"), F.lit(10)) == 0
+        body, valid = F.substring(digits, F.lit(1), F.length(digits) - 1), _is_card(digits)
         new = _let(permute_digits(body, key, "card"), lambda b: F.concat(b, F.pmod(-_luhn_sum(b), F.lit(10)).cast("string")))
         return F.when(valid, refill(card, new)).otherwise(card)
 
@@ -179,8 +183,15 @@ def email_pseudonym(email: Column, key: str) -> Column:
     return F.concat(F.array_join(F.transform(F.split(local, ""), swap), ""), F.substring(email, F.length(local) + 1, F.length(email)))
 
 
+def _phone_or_none(match: Column, key: str) -> Column:
+    """A phone number's pseudonym; a card number, and what only looks like one, stays as it is."""
+    phone = match.rlike(f"^(?:{PHONE})$") & ~(match.rlike(f"^{CARD}$") & _is_card(digits_of(match)))
+    return F.when(phone, phone_pseudonym(match, key)).otherwise(match)
+
+
+# The search for phone numbers steps over card numbers, or it would find some inside them.
 KINDS = (("email", EMAIL, email_pseudonym), ("address", ADDRESS, address_pseudonym), ("card", CARD, card_pseudonym),
-         ("phone", PHONE, phone_pseudonym), ("date", DATE, date_pseudonym))
+         ("phone", f"{CARD}|{PHONE}", _phone_or_none), ("date", DATE, date_pseudonym))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", counts: bool = False) -> DataFrame:
@@ -193,7 +204,7 @@ def pseudonymise(docs: DataFrame, key: str, text_column: str = "text", counts: b
     0, which may get more or fewer digits. Equal values get equal
     pseudonyms under one key. Null and empty texts stay as they are. With
     ``counts``, a column ``n_<kind>`` for each kind tells how many matches of
-    its pattern the text had.
+    its pattern the text had; ``n_phone`` includes those that look like card numbers.
     """
     names, out = docs.columns, docs
     for kind, pattern, replace in KINDS:

@@ -249,3 +249,26 @@ def test_main_text_on_common_layouts(spark):
     ]
     found = main_text.extract(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")).collect()
     assert {r["page_id"]: r["text"] for r in found} == {i: f"{text}\n{more}" for i in range(len(pages))}
+
+
+def test_cards_stay_valid_and_linked_in_every_layout(spark):
+    def card(i):
+        body = f"{4 + i % 2}{i * 7919 % 10**14:014}"
+        digits = [int(c) for c in reversed(body)]
+        total = sum(d if k % 2 else sum(divmod(2 * d, 10)) for k, d in enumerate(digits))
+        return body + str(-total % 10)
+
+    cards = [card(i) for i in range(1, 301)]
+    grouped = lambda c, sep: sep.join(c[i : i + 4] for i in range(0, 16, 4))
+    texts = [(i, f"{c} and {grouped(c, ' ')} or {grouped(c, '-')}.") for i, c in enumerate(cards)]
+    for row in pseudonyms.pseudonymise(spark.createDataFrame(texts, "doc_id long, text string"), "k").collect():
+        plain, spaced, dashed = re.fullmatch("(\\d{16}) and ([\\d ]{19}) or ([\\d-]{19})[.]", row["text"]).groups()
+        digits = [int(c) for c in reversed(plain)]
+        assert plain == spaced.replace(" ", "") == dashed.replace("-", "") != cards[row["doc_id"]]
+        assert sum(sum(divmod(2 * d, 10)) if k % 2 else d for k, d in enumerate(digits)) % 10 == 0
+
+
+def test_addresses_with_very_many_host_parts(spark):
+    host = ".".join(["ab"] * 100_000)
+    row = pseudonyms.pseudonymise(spark.createDataFrame([(1, f"write to me@{host} now")], "doc_id long, text string"), "k").first()
+    assert row["text"].endswith(f"@{host} now") and not row["text"].startswith("write to me@")
