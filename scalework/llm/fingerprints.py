@@ -61,12 +61,14 @@ def subset_hashes(terms: Column) -> Column:
 def with_fingerprint(docs: DataFrame, lexicon_bits: Column, text_column: str = "text", name: str = "fingerprint") -> DataFrame:
     """All rows and columns of ``docs`` and each text's fingerprint; equal texts have equal ones, null counts as empty.
 
-    The lexicon is dealt into ``SUBSETS`` random subsets. For a long text it is
+    A fingerprint ends with one hash of all terms that the text has in the
+    lexicon, so any change to them changes it; a text without such terms has a
+    hash of all its words there, and one without words has none. In front are
+    hashes for random subsets of the lexicon, which tell how alike two texts
+    are. The lexicon is dealt into ``SUBSETS`` of them. For a long text it is
     first halved at random, again and again, until few of its terms share a
-    subset: that is the text's level. A fingerprint holds the level and, for it
-    and the next one, the hashes of the subsets. Where that leaves no term of a
-    text, a hash of all its words follows, so that only equal sets of words
-    share a fingerprint.
+    subset: that is the text's level. The hashes of its level and of the next
+    one are kept.
     """
     # What later steps use more than once is a column of its own step, so that it is worked out once.
     out = docs.withColumn("_terms", term_hashes(F.coalesce(docs[text_column], F.lit(""))))
@@ -75,29 +77,28 @@ def with_fingerprint(docs: DataFrame, lexicon_bits: Column, text_column: str = "
     limit = lambda more: F.when(F.col("_level") + more == 0, F.lit(2**63 - 1)).otherwise(
         F.lit(-(2**63 - 1)) + F.pow(F.lit(2.0), 64 - F.col("_level") - more).cast("long"))
     out = out.withColumns({"_here": limit(0), "_next": limit(1)})
-    out = out.withColumn("_few", F.filter("_terms", lambda h: h <= F.col("_here")))
-    out = out.withColumn("_kept", F.filter("_few", lambda h: _in_lexicon(h, lexicon_bits)))
-    rest = F.filter("_kept", lambda h: h <= F.col("_next"))
+    out = out.withColumn("_known", F.array_sort(F.filter("_terms", lambda h: _in_lexicon(h, lexicon_bits))))
+    part = lambda most: subset_hashes(F.filter("_known", lambda h: h <= F.col(most)))
     words = F.array_sort(F.array_remove("_terms", F.xxhash64(F.lit(""))))
-    every = F.when((F.size("_kept") == 0) & (F.size(words) > 0), F.hex(F.xxhash64(words)))  # null is left out below
-    made = F.concat_ws(".", F.col("_level"), subset_hashes(F.col("_kept")), subset_hashes(rest), every)
-    return out.withColumn(name, made).drop("_terms", "_level", "_here", "_next", "_few", "_kept")
+    whole = F.when(F.size("_known") > 0, F.hex(F.xxhash64("_known"))).when(F.size(words) > 0, F.hex(F.xxhash64(words))).otherwise("")
+    made = F.concat_ws(".", F.col("_level"), part("_here"), part("_next"), whole)
+    return out.withColumn(name, made).drop("_terms", "_level", "_here", "_next", "_known")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the subsets, of those where either document has terms, on which two fingerprints agree.
+    """Share of the hashes on which two fingerprints agree: that of all terms, and those of the subsets where either document has terms.
 
-    They are compared at a level that both have; documents whose word counts
-    are too far apart for that have a likeness of 0. Two documents without any
-    terms there are alike (1) if their fingerprints are equal.
+    Subsets are compared at a level that both have; documents whose word counts
+    are too far apart for that have a likeness of 0. Only equal fingerprints have 1.
     """
     level = lambda f: F.substring_index(f, ".", 1).cast("int")
     top = F.greatest(level(a), level(b))
     entries = lambda f: F.regexp_extract_all(F.get(F.split(f, r"\."), top - level(f) + 1), F.lit(".{6}"), F.lit(0))
     subsets = lambda e: F.transform(e, lambda x: F.substring(x, 1, 2))
-    used = F.size(F.array_union(subsets(entries(a)), subsets(entries(b))))
-    return (F.when(a == b, 1.0).when(F.abs(level(a) - level(b)) > 1, 0.0)
-            .when(used > 0, F.size(F.array_intersect(entries(a), entries(b))) / used).otherwise(0.0))
+    whole = lambda f: F.substring_index(f, ".", -1)
+    used = F.size(F.array_union(subsets(entries(a)), subsets(entries(b)))) + 1
+    same = F.size(F.array_intersect(entries(a), entries(b))) + (whole(a) == whole(b)).cast("int")
+    return F.when(a == b, 1.0).when(F.abs(level(a) - level(b)) > 1, 0.0).otherwise(same / used)
 
 
 def edit_check(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -105,23 +106,27 @@ def edit_check(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
 
     The last third of each text's characters gives way to the beginning of the
     next text, in descending order of the id; the last document is followed by
-    the first. Returns ``n_chars``, the edited text's digest, both
-    fingerprints, and the likeness of the text's own fingerprint to that of
-    its edited text and to that of the next document. Null texts count as
-    empty. Ids are expected to be distinct and not null.
+    the first. Returns a row per document: ``n_chars``, the edited text's
+    digest, both fingerprints, and the likeness of the text's own fingerprint
+    to that of its edited text and to that of the next document. Null texts
+    count as empty and null ids come last. Texts that share an id follow each
+    other by their digests, and rows that repeat both are one document to the others.
     """
     texts = docs.select(docs[id_column].alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     bits = lexicon(texts)
-    order = with_position(texts.select("id", F.length("text").alias("n")), [F.col("id").desc()])
+    # An id and a digest tell documents apart, so that only these are sorted and not the texts.
+    texts = texts.withColumn("digest", F.md5("text"))
+    order = with_position(texts.select("id", "digest", F.length("text").alias("n")).distinct(), [F.col("id").desc_nulls_last(), F.col("digest")])
     total = order.count()
     before = F.when(F.col("position") == 1, F.lit(total)).otherwise(F.col("position") - 1)
-    links = order.select(F.col("id").alias("giver"), before.alias("position")).join(
-        order.select("position", F.col("id").alias("taker"), F.floor(F.col("n") / 3).cast("int").alias("part")), "position")
+    links = order.select(F.col("id").alias("giver"), F.col("digest").alias("given"), before.alias("position")).join(
+        order.select("position", F.col("id").alias("taker"), F.col("digest").alias("taken"), F.floor(F.col("n") / 3).cast("int").alias("part")), "position")
     marked = with_fingerprint(texts, bits)
-    given = marked.join(links, F.col("id") == F.col("giver")).select(
-        "taker", "part", F.substring("text", F.lit(1), F.col("part")).alias("tail"), F.col("fingerprint").alias("next_fingerprint"))
+    given = marked.join(links, F.col("id").eqNullSafe(F.col("giver")) & (F.col("digest") == F.col("given"))).select(
+        "taker", "taken", "part", F.substring("text", F.lit(1), F.col("part")).alias("tail"), F.col("fingerprint").alias("next_fingerprint"))
+    given = given.dropDuplicates(["taker", "taken"])
     n = F.length("text")
-    edited = marked.join(given, F.col("id") == F.col("taker")).select(
+    edited = marked.join(given, F.col("id").eqNullSafe(F.col("taker")) & (F.col("digest") == F.col("taken"))).select(
         "id", n.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint",
         F.concat(F.substring("text", F.lit(1), n - F.col("part")), "tail").alias("edited"))
     both = with_fingerprint(edited, bits, "edited", "edited_fingerprint")
