@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cache
 from html import unescape
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -37,6 +38,8 @@ _MAIN_PART = re.compile(r"""(?<![\w-])(?:role|id)\s*=\s*["']?(?:main|content|mai
 LABELLED_BLOCKS = (
     (12, 0.0, 8, 0.0, 60, 0.0, 1, 1), (60, 0.0, 12, 0.0, 45, 0.0, 1, 1), (1, 0.0, 60, 0.0, 80, 0.0, 1, 1), (2, 0.0, 1, 0.0, 1, 0.0, 1, 1),
     (5, 0.0, 30, 0.0, 9, 0.0, 1, 1), (9, 1.0, 40, 0.0, 35, 0.0, 1, 1), (3, 1.0, 1, 1.0, 20, 0.1, 1, 1), (150, 0.1, 0, 0.0, 7, 0.0, 1, 1),
+    (2, 0.0, 9, 1.0, 40, 0.0, 1, 1), (2, 0.0, 3, 1.0, 3, 1.0, 1, 1), (3, 0.0, 2, 1.0, 0, 0.0, 1, 1), (5, 0.0, 6, 0.8, 6, 0.8, 1, 1),
+    (1, 0.0, 1, 1.0, 1, 1.0, 1, 1), (4, 0.0, 12, 0.9, 70, 0.0, 1, 1), (2, 1.0, 2, 1.0, 2, 1.0, 1, 1), (14, 1.0, 3, 0.0, 2, 0.0, 1, 1),
     (35, 0.3, 20, 0.0, 3, 1.0, 1, 1), (4, 0.0, 0, 0.0, 0, 0.0, 1, 1), (1, 0.0, 0, 0.0, 6, 0.5, 1, 1), (300, 0.0, 5, 0.0, 4, 0.0, 1, 1),
     (1, 1.0, 0, 0.0, 1, 1.0, -1, 0), (1, 1.0, 1, 1.0, 1, 1.0, -1, 0), (3, 1.0, 1, 1.0, 9, 0.0, -1, 0), (8, 0.0, 1, 1.0, 12, 0.0, -1, 0),
     (25, 0.0, 2, 1.0, 10, 0.0, -1, 0), (60, 0.0, 40, 0.0, 50, 0.0, -1, 0), (14, 0.4, 90, 0.0, 0, 0.0, -1, 0), (6, 0.0, 120, 0.0, 0, 0.0, -1, 0),
@@ -76,6 +79,10 @@ def blocks(html: str | None) -> list[tuple[str, int, int, int]]:
     judged, within, inside = [], -1, []
     firm = False  # in an element that its tag puts beside the main part
 
+    @cache
+    def last_end(name: str) -> int:
+        return max((m.start() for m in re.finditer(rf"</{name}\b" + (r"|<body\b" if name == "head" else ""), html, re.I)), default=-1)
+
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
@@ -106,7 +113,8 @@ def blocks(html: str | None) -> list[tuple[str, int, int, int]]:
                 parts.append(" ")
             continue
         if name in _SILENT and not tag[2]:
-            if not tag[4].endswith("/"):
+            # An element that is never closed hides nothing.
+            if not tag[4].endswith("/") and tag.end() <= last_end(name):
                 silent = name
             continue
         close()

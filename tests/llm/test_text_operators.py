@@ -103,6 +103,20 @@ def test_benchmark_overlaps_and_removal(spark, docs):
     assert decontamination.find_overlaps(docs, benchmark.limit(0)).filter("n_hit > 0").count() == 0
 
 
+def test_removal_by_blocks_equals_removal_at_once(spark):
+    words = [f"w{i}" for i in range(60)]
+    # Overlapping items, and a text in which a cut brings another item's words together.
+    items = [(str(i), " ".join(words[i : i + 14])) for i in range(0, 45, 5)]
+    texts = [(1, "start " + " ".join(words) + " end"), (2, " ".join([*words[:6], *words[20:34], *words[6:14]]) + "."), (3, None), (3, "clean"), (None, " ".join(words[:9]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("row", F.lit(1))
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    once = rows(decontamination.remove_overlaps(docs, benchmark))
+    assert once == sorted([(1, f"start  {' '.join(words[54:])} end", 1), (2, ".", 1), (3, None, 1), (3, "clean", 1), (None, texts[4][1], 1)], key=str)
+    assert rows(decontamination.remove_overlaps(docs, benchmark, block_chars=100)) == once
+    wide = lambda size: rows(decontamination.find_overlaps(docs, benchmark, block_chars=size).select("doc_id", "n_words", "n_hit", "items"))
+    assert wide(60) == wide(10**6)
+
+
 def test_components_equal_brute_force(spark, docs):
     import random
 
@@ -146,6 +160,14 @@ def test_secrets_equal_plain_search(spark, docs):
     assert spans == {i: "hex:0:5000" if i == 7 else "" for i, _ in TEXTS}
 
 
+def test_thousands_of_secrets_in_one_text(spark):
+    # Made-up keys, with characters of several bytes between them.
+    text = "".join(f"ü{'x' * (i % 7)} api_key=abc{i:05d}, " for i in range(50_000))
+    want = [(m.start(), m.end()) for m in re.finditer(r"api_key=abc\d{5}", text)]
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert [(s["start"], s["end"]) for s in found.first()["secrets"]] == want
+
+
 def test_pseudonyms_keep_format_and_links(spark, docs):
     text = "mail ann.b42@mail.example.com, +1 (586) 555-8430, 10.2.3.255, 4018709761430345, 1980-02-29; not 4018709761430346 or 2001-02-30"
     table = spark.createDataFrame([(1, text), (2, text + "!"), (3, None), (4, "")], "doc_id long, text string")
@@ -194,6 +216,23 @@ def test_fingerprints_hold_after_edits(spark, data_root):
     assert all(by_text.setdefault(dict(texts)[r["doc_id"]], r["fingerprint"]) == r["fingerprint"] for r in found)
 
 
+def test_fingerprints_of_repeated_and_missing_ids(spark):
+    texts = [(5, "five five five"), (3, "a b c"), (3, "d e f"), (3, "d e f"), (None, "last one"), (None, None), (1, "")]
+    found = fingerprints.edit_check(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted([(r["doc_id"], r["n_chars"]) for r in found], key=str) == sorted([(i, len(t or "")) for i, t in texts], key=str)
+
+
+def test_any_change_of_terms_changes_the_fingerprint_of_a_long_text(spark):
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(words)] + [" ".join(words[:i] + words[i + 1 :]) for i in range(0, 3000, 100)]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    known = fingerprints.lexicon(table, 0.0, 1.0)
+    marked = fingerprints.with_fingerprint(table, known)
+    assert marked.select("fingerprint").distinct().count() == len(texts)
+    near = marked.filter("doc_id > 0").crossJoin(marked.filter("doc_id = 0").select(F.col("fingerprint").alias("first")))
+    assert all(0.9 < r[0] < 1 for r in near.select(fingerprints.likeness(F.col("fingerprint"), F.col("first"))).collect())
+
+
 def test_fingerprints_of_texts_without_lexicon_terms(spark):
     table = spark.createDataFrame([(1, "the zebra"), (2, "a quokka"), (3, "Zebra, the."), (4, ""), (5, "..."), (6, None)], "doc_id long, text string")
     found = dict(fingerprints.with_fingerprint(table, fingerprints.lexicon(table.limit(0))).select("doc_id", "fingerprint").collect())
@@ -232,6 +271,18 @@ def test_main_text_without_boilerplate(spark):
     assert found == {1: "A & title\nFirst bold text. More\nx", 2: "", 3: "", None: "", 5: "open <b>"}
 
 
+def test_main_text_keeps_short_blocks_after_links(spark):
+    pages = {
+        "<article><p><a href=a>See the first part of this story</a></p><h2>Second part</h2><p>It goes on from there for a while.</p></article>":
+            "See the first part of this story\nSecond part\nIt goes on from there for a while.",
+        "<article><ul><li><a href=a>One source</a></li><li>No source</li><li><a href=b>Other source</a></li></ul></article>": "One source\nNo source\nOther source",
+        "<article><p>Before it.</p><button>Play<p>After a button without an end.</p></article>": "Before it.\nPlay\nAfter a button without an end.",
+        "<article><p>Before it.</p><button>Play</button><p>After it.</p></article>": "Before it.\nAfter it.",
+    }
+    table = spark.createDataFrame([(h,) for h in pages], "html string").withColumn("page_id", F.col("html"))
+    assert {r["page_id"]: r["text"] for r in main_text.extract(table).collect()} == pages
+
+
 def test_main_text_on_common_layouts(spark):
     text = "A long enough first paragraph of the main text, which any reader of this page has come for."
     more = "Its second paragraph tells a little more about the same thing and then comes to an end."
