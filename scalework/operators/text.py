@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scalework.operators.ranking import with_position
+
 
 def tokens_table(df: DataFrame, tokens: Column, keep: Sequence[str] = (), name: str = "word") -> DataFrame:
     """One row per token occurrence, with the ``keep`` columns."""
@@ -86,3 +88,27 @@ def window_pairs(df: DataFrame, tokens: Column, radius: int = 2) -> DataFrame:
     both = occ.select(F.col("a").alias("word"), F.col("b").alias("neighbor")).unionAll(
         occ.select(F.col("b").alias("word"), F.col("a").alias("neighbor")))
     return both.groupBy("word", "neighbor").agg(F.count(F.lit(1)).alias("count"))
+
+
+def next_word_counts(df: DataFrame, tokens: Column, weight: str = "count", most_context: int = 4) -> DataFrame:
+    """(context, next_word, count): each row's last token after the one to ``most_context`` tokens before it.
+
+    Each row adds its ``weight``. Rows of a single token have no context.
+    """
+    words = df.select(F.col(weight), tokens.alias("_t")).select(weight, "_t", F.size("_t").alias("_n")).filter(F.col("_n") > 1)
+    lengths = F.sequence(F.lit(1), F.least(F.lit(most_context), F.col("_n") - 1))
+    contexts = F.transform(lengths, lambda k: F.array_join(F.slice("_t", F.col("_n") - k, k), " "))
+    pairs = words.select(F.explode(contexts).alias("context"), F.element_at("_t", -1).alias("next_word"), weight)
+    return pairs.groupBy("context", "next_word").agg(F.sum(weight).cast("bigint").alias("count"))
+
+
+def rank_next_words(counts: DataFrame) -> DataFrame:
+    """The counts with each next word's ``position`` and ``probability`` within its context.
+
+    Positions come from one distributed sort, so the many words that follow a
+    frequent context such as "the" are shared by several tasks.
+    """
+    ranked = with_position(counts, [F.col("context"), F.col("count").desc(), F.col("next_word")], group=["context"])
+    totals = ranked.groupBy("context").agg(F.sum("count").alias("_total"))
+    return ranked.join(totals, "context").select("context", "next_word", F.col("position").cast("int").alias("position"), "count",
+                                                 (F.col("count") / F.col("_total")).alias("probability"))

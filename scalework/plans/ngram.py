@@ -14,7 +14,7 @@ from scalework.operators import similarity as sim
 from scalework.operators.ranking import extremes, top_k_per_group, with_position
 from scalework.operators.sampling import sample_fraction, sample_n
 from scalework.operators.tables import distinct_rows
-from scalework.operators.text import weighted_word_count
+from scalework.operators.text import next_word_counts, rank_next_words, weighted_word_count
 from scalework.session import run_dir
 from scalework.sources.tables import read_table, with_row_id, write_table
 
@@ -141,6 +141,16 @@ def ngram_ranking_overlap(spark: SparkSession, root: str) -> DataFrame:
     return sim.ranking_overlap(a, b, "word")
 
 
+def ngram_next_words(spark: SparkSession, root: str) -> DataFrame:
+    """Text completion table, stored: the words that follow every run of one to four words, most probable first.
+
+    Only the last word of an n-gram counts as a next word, so that overlapping
+    n-grams don't count one place in the text several times.
+    """
+    table = rank_next_words(next_word_counts(ngrams(spark, root), ngram_tokens()))
+    return write_table(table, f"{run_dir(spark, 'ngram_next_words')}/completions")
+
+
 def ngram_sample_fraction(spark: SparkSession, root: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """Repeatable one-percent Bernoulli sample of the rows."""
     return sample_fraction(with_row_id(ngrams(spark, root)), 0.01, seed, row_id="_row").drop("_row")

@@ -207,6 +207,18 @@ occ AS (SELECT unnest(toks) AS word, count FROM g)
 
 NGRAM_WEIGHTED_WORD_COUNTS = f"WITH {NGRAM_OCC} SELECT word, CAST(sum(count) AS BIGINT) AS count FROM occ GROUP BY word"
 
+NGRAM_NEXT_WORDS = """
+WITH t AS (SELECT string_split(lower(ngram), ' ') AS w, count FROM ngrams),
+c AS (
+  SELECT array_to_string(w[len(w) - k : len(w) - 1], ' ') AS context, w[len(w)] AS next_word, count
+  FROM t, range(1, 5) AS lengths(k) WHERE len(w) > k),
+s AS (SELECT context, next_word, CAST(sum(count) AS BIGINT) AS count FROM c GROUP BY ALL)
+SELECT context, next_word,
+  CAST(row_number() OVER (PARTITION BY context ORDER BY count DESC, next_word) AS INTEGER) AS position,
+  count, count / sum(count) OVER (PARTITION BY context) AS probability
+FROM s
+"""
+
 NGRAM_WORD_EXTREMES = f"""
 WITH w AS ({NGRAM_WEIGHTED_WORD_COUNTS}), v AS (SELECT CAST(count(*) AS BIGINT) AS vocabulary FROM w)
 SELECT * FROM (
@@ -330,6 +342,7 @@ REFERENCE = {
     "email_ngram_counts": EMAIL_NGRAM_COUNTS,
     "ngram_weighted_word_counts": NGRAM_WEIGHTED_WORD_COUNTS,
     "ngram_word_extremes": NGRAM_WORD_EXTREMES,
+    "ngram_next_words": NGRAM_NEXT_WORDS,
     "ngram_cooccurrence_pairs": NGRAM_COOCCURRENCE_PAIRS,
     "ngram_neighbor_counts": NGRAM_NEIGHBOR_COUNTS,
     "ngram_neighbor_extremes": NGRAM_NEIGHBOR_EXTREMES,

@@ -40,7 +40,7 @@ def test_synonyms_at_larger_scale(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ["click_ingest", "click_profile", "graph_edges", "spam_nb_classify",
-                                  "wine_moments", "ngram_distinct_rows", "email_document_similarity"])
+                                  "wine_moments", "ngram_distinct_rows", "ngram_next_words", "email_document_similarity"])
 def test_matches_reference_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     result = job(name)(spark, folder).toPandas()
