@@ -114,19 +114,19 @@ def edit_check(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     """
     texts = docs.select(docs[id_column].alias("id"), F.coalesce(docs[text_column], F.lit("")).alias("text"))
     bits = lexicon(texts)
-    # An id and a digest tell documents apart, so that only these are sorted and not the texts.
-    texts = texts.withColumn("digest", F.md5("text"))
-    order = with_position(texts.select("id", "digest", F.length("text").alias("n")).distinct(), [F.col("id").desc_nulls_last(), F.col("digest")])
+    # A digest with the id behind it tells documents apart, so that only these are sorted and not the texts.
+    texts = texts.withColumn("key", F.concat_ws(":", F.md5("text"), F.col("id").cast("string")))
+    order = with_position(texts.select("id", "key", F.length("text").alias("n")).distinct(), [F.col("id").desc_nulls_last(), F.col("key")])
     total = order.count()
     before = F.when(F.col("position") == 1, F.lit(total)).otherwise(F.col("position") - 1)
-    links = order.select(F.col("id").alias("giver"), F.col("digest").alias("given"), before.alias("position")).join(
-        order.select("position", F.col("id").alias("taker"), F.col("digest").alias("taken"), F.floor(F.col("n") / 3).cast("int").alias("part")), "position")
+    links = order.select(F.col("key").alias("giver"), before.alias("position")).join(
+        order.select("position", F.col("key").alias("taker"), F.floor(F.col("n") / 3).cast("int").alias("part")), "position")
     marked = with_fingerprint(texts, bits)
-    given = marked.join(links, F.col("id").eqNullSafe(F.col("giver")) & (F.col("digest") == F.col("given"))).select(
-        "taker", "taken", "part", F.substring("text", F.lit(1), F.col("part")).alias("tail"), F.col("fingerprint").alias("next_fingerprint"))
-    given = given.dropDuplicates(["taker", "taken"])
+    given = marked.join(links, F.col("key") == F.col("giver")).select(
+        "taker", "part", F.substring("text", F.lit(1), F.col("part")).alias("tail"), F.col("fingerprint").alias("next_fingerprint"))
+    given = given.dropDuplicates(["taker"])
     n = F.length("text")
-    edited = marked.join(given, F.col("id").eqNullSafe(F.col("taker")) & (F.col("digest") == F.col("taken"))).select(
+    edited = marked.join(given, F.col("key") == F.col("taker")).select(
         "id", n.cast("long").alias("n_chars"), "fingerprint", "next_fingerprint",
         F.concat(F.substring("text", F.lit(1), n - F.col("part")), "tail").alias("edited"))
     both = with_fingerprint(edited, bits, "edited", "edited_fingerprint")
