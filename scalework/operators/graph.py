@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -163,6 +164,89 @@ def click_distances(nodes: DataFrame, edges: DataFrame, start: int) -> DataFrame
         links.unpersist()
 
 
+# -- strong components ----------------------------------------------------------
+
+def _smallest_labels(links: DataFrame) -> DataFrame:
+    """(node, up, down): the smallest label among the nodes that reach a node, and among those it reaches.
+
+    Both searches run in the same steps, one forwards and one backwards. Only
+    nodes whose label fell in the last step pass it on. A node also takes over
+    what the node named by its own label has found; as labels are in random
+    order, the stretch covered on a long chain grows by a constant factor with
+    each step.
+    """
+    arcs = links.select(F.inline(F.array(
+        F.struct(F.lit("up").alias("way"), F.col("src").alias("node"), F.col("dst").alias("other")),
+        F.struct(F.lit("down").alias("way"), F.col("dst").alias("node"), F.col("src").alias("other")))))
+    arcs = arcs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ends = arcs.select("node").union(arcs.select("other")).distinct()
+        labels = cut_lineage(ends.select(F.explode(F.array(F.lit("up"), F.lit("down"))).alias("way"), "node",
+                                         F.col("node").alias("label"), F.lit(True).alias("fell")))
+        while not labels.where("fell").isEmpty():
+            fell = labels.where("fell").drop("fell")
+            named = labels.select("way", F.col("node").alias("label"), F.col("label").alias("offer"))
+            offers = arcs.join(fell, ["way", "node"]).select("way", F.col("other").alias("node"), F.col("label").alias("offer")).unionByName(
+                fell.where("label != node").join(named, ["way", "label"]).select("way", "node", "offer"))
+            best = offers.groupBy("way", "node").agg(F.min("offer").alias("offer"))
+            labels = cut_lineage(labels.join(best, ["way", "node"], "left").select(
+                "way", "node", F.least("label", "offer").alias("label"), F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("fell")))
+        of = lambda way: F.max(F.when(F.col("way") == way, F.col("label"))).alias(way)
+        return cut_lineage(labels.groupBy("node").agg(of("up"), of("down")))
+    finally:
+        arcs.unpersist()
+
+
+def _on_paths(links: DataFrame) -> DataFrame:
+    """The links that start at the end of a link and end at the start of one: others lie on no ring."""
+    starts, ends = links.select(F.col("src").alias("dst")).distinct(), links.select(F.col("dst").alias("src")).distinct()
+    return links.join(starts, "dst", "left_semi").join(ends, "src", "left_semi").select("src", "dst")
+
+
+def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node_id, component, size, closed): groups of nodes that can all reach one another.
+
+    ``component`` is the smallest id of the group and ``closed`` says that no
+    link leads out of it. Where the smallest label that reaches a node is also
+    the smallest that it reaches, the node belongs with the node of that label.
+    Nodes of one component always agree in both labels, so links between nodes
+    that differ are cut, and the rest is searched again. The node with most
+    links has the smallest label, which finds the largest component of most
+    graphs first; the other labels are in random order, which splits the rest
+    into ever smaller parts. Nodes without links left are components of their
+    own. Null ids are left out.
+    """
+    pages = nodes.select("node_id").where("node_id is not null").distinct()
+    others = edges.where("src != dst").select("src", "dst").distinct()
+    degree = lambda end: others.groupBy(F.col(end).alias("node_id")).agg(F.count(F.lit(1)).alias(end))
+    hub = degree("src").join(degree("dst"), "node_id").agg(
+        F.max_by("node_id", F.struct(F.col("src").cast("double") * F.col("dst"), "node_id"))).first()[0]
+    # xxhash64 of a single bigint is a permutation of the 64-bit numbers, and so is the exclusive or that
+    # gives the hub the smallest of them: no two ids share a label.
+    hashed = lambda column: F.xxhash64(column.cast("bigint"))
+    label = lambda name: hashed(F.col(name)).bitwiseXOR(hashed(F.lit(hub or 0))).bitwiseXOR(F.lit(-2**63))
+    left = cut_lineage(_on_paths(others.select(label("src").alias("src"), label("dst").alias("dst"))))
+    found = []
+    while not left.isEmpty():
+        labels = _smallest_labels(left)
+        found.append(labels.where("up = down").select("node", F.col("up").alias("root")))
+        at = lambda end: labels.where("up != down").select(F.col("node").alias(end), "up", "down")
+        both = left.join(at("src"), "src").join(at("dst"), ["dst", "up", "down"])
+        left = cut_lineage(_on_paths(both.select("src", "dst")))
+    placed = pages.withColumn("node", label("node_id"))
+    if found:
+        placed = placed.join(reduce(DataFrame.unionByName, found), "node", "left")
+    else:
+        placed = placed.withColumn("root", F.lit(None).cast("bigint"))
+    placed = cut_lineage(placed.select("node_id", F.coalesce("root", "node").alias("root")))
+    groups = placed.groupBy("root").agg(F.min("node_id").alias("component"), F.count(F.lit(1)).alias("size"))
+    root_of = lambda end: placed.select(F.col("node_id").alias(end), F.col("root").alias(f"{end}_root"))
+    left_by_links = (edges.where("src != dst").select("src", "dst").join(root_of("src"), "src").join(root_of("dst"), "dst")
+                     .where("src_root != dst_root").select(F.col("src_root").alias("root")).distinct().withColumn("leaves", F.lit(True)))
+    return placed.join(groups.join(left_by_links, "root", "left"), "root").select(
+        "node_id", "component", "size", F.col("leaves").isNull().alias("closed"))
+
+
 # -- iteration ----------------------------------------------------------------
 
 @dataclass

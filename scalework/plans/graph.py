@@ -117,6 +117,17 @@ def graph_click_distance(spark: SparkSession, root: str, start: int | None = Non
         edges.unpersist()
 
 
+def graph_strong_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every page with its group of pages that can all reach one another, and whether a surfer can leave the group."""
+    lines, edges, _ = _graph(spark, root)
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        found = g.strong_components(g.node_table(lines, edges), edges)
+        return write_table(found, f"{run_dir(spark, 'graph_strong_components')}/components")
+    finally:
+        edges.unpersist()
+
+
 def graph_degree_summary(spark: SparkSession, root: str, n: int = 1000, seed: int = 0) -> DataFrame:
     """Degree report: the ten largest out-degrees, their mean and their whole distribution.
 
