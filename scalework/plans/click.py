@@ -18,6 +18,7 @@ from scalework.functions.maths import hex_to_long
 from scalework.operators import features as feat
 from scalework.operators import profile as prof
 from scalework.functions.vectors import vector_item
+from scalework.operators.logistic import fit_value_weights, number_range
 from scalework.operators.ranking import frequency_rank, with_position
 from scalework.operators.sampling import random_split
 from scalework.operators.tables import complete_cases, fill_constant
@@ -142,10 +143,15 @@ def click_fill_zero(spark: SparkSession, root: str) -> DataFrame:
     return fill_constant(typed_log(spark, root), INT_COLS, 0)
 
 
+def numbered_split(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
+    """Typed rows tagged 'train' (about 80%) or 'valid', repeatably for ``seed``, with their numbers as ``_row``."""
+    rows = type_click_log(with_row_id(read_table(spark, root, "click_train")), keep=["_row"])
+    return random_split(rows, [0.8, 0.2], seed, ["train", "valid"], name="split", row_id="_row")
+
+
 def split_log(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Typed rows tagged 'train' (about 80%) or 'valid', repeatably for ``seed``."""
-    rows = type_click_log(with_row_id(read_table(spark, root, "click_train")), keep=["_row"])
-    return random_split(rows, [0.8, 0.2], seed, ["train", "valid"], name="split", row_id="_row").drop("_row")
+    return numbered_split(spark, root, seed).drop("_row")
 
 
 def click_train_valid_split(spark: SparkSession, root: str) -> DataFrame:
@@ -179,8 +185,7 @@ def click_frequency_index(spark: SparkSession, root: str) -> DataFrame:
 def click_target_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Mean click rate of each capped category bucket, stored for reuse."""
     train = typed_log(spark, root)
-    index = feat.fit_frequency_index(train, CAT_COLS, max_index=100)
-    buckets = feat.CategoryBuckets.from_index(index)
+    buckets = feat.CategoryBuckets.from_index(feat.fit_kept_buckets(train, CAT_COLS, max_index=100))
     fitted = feat.fit_target_encoder(train, CAT_COLS, buckets, "label")
     return write_table(fitted, f"{run_dir(spark, 'click_target_encoding')}/encoding")
 
@@ -262,6 +267,20 @@ def click_boosted_train_eval(spark: SparkSession, root: str) -> DataFrame:
                        max_depth=8, max_iter=20, step_size=0.1)
 
 
+def click_logistic_train_eval(spark: SparkSession, root: str) -> DataFrame:
+    """Logistic model with a weight for every category value, rare ones included; validation metrics.
+
+    The model and the validation predictions are written.
+    """
+    dst = run_dir(spark, "click_logistic_train_eval")
+    log = numbered_split(spark, root)
+    values = log.select("_row", "label", "split", *[number_range(c).alias(c) for c in INT_COLS], *CAT_COLS)
+    model, scored = fit_value_weights(values, FEATURE_COLS, F.col("split") == "train", "_row")
+    model.save(f"{dst}/model")
+    predictions = write_table(scored.select("label", "p"), f"{dst}/validation_predictions")
+    return _metrics_row(spark, "logistic", score_report(predictions, "label", "p"))
+
+
 def click_forest_integer_features(spark: SparkSession, root: str) -> DataFrame:
     """Random forest on the integer features only (missing as 0)."""
     dst = run_dir(spark, "click_forest_integer_features")
