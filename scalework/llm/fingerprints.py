@@ -120,10 +120,11 @@ def edit_check(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     total = order.count()
     before = F.when(F.col("position") == 1, F.lit(total)).otherwise(F.col("position") - 1)
     links = order.select(F.col("key").alias("giver"), before.alias("position")).join(
-        order.select("position", F.col("key").alias("taker"), F.floor(F.col("n") / 3).cast("int").alias("part")), "position")
-    marked = with_fingerprint(texts, bits)
+        order.select("position", "id", F.col("key").alias("taker"), F.floor(F.col("n") / 3).cast("int").alias("part")), "position")
+    # Both joins below read the same columns by the same key, so texts are fingerprinted and shuffled once.
+    marked = with_fingerprint(texts.select("key", "text"), bits)
     given = marked.join(links, F.col("key") == F.col("giver")).select(
-        "taker", "part", F.substring("text", F.lit(1), F.col("part")).alias("tail"), F.col("fingerprint").alias("next_fingerprint"))
+        "id", "taker", "part", F.substring("text", F.lit(1), F.col("part")).alias("tail"), F.col("fingerprint").alias("next_fingerprint"))
     given = given.dropDuplicates(["taker"])
     n = F.length("text")
     edited = marked.join(given, F.col("key") == F.col("taker")).select(
