@@ -83,3 +83,11 @@ def test_components_of_the_link_graph(spark, data_root):
     got = graph_strong_components(spark, folder)
     assert got.dtypes == [("node_id", "bigint"), ("component", "bigint"), ("size", "bigint"), ("closed", "boolean")]
     assert {r["node_id"]: (r["component"], r["size"], r["closed"]) for r in got.collect()} == plain_components(nodes, edges)
+
+
+def test_tables_of_nodes_and_links_are_not_broadcast(spark):
+    pages = spark.createDataFrame([(n,) for n in range(8)], "node_id long")
+    links = spark.createDataFrame([(n, (n + 1) % 8, 1) for n in range(8)] + [(0, 4, 1)], "src long, dst long, weight long")
+    groups = g.strong_components(pages, links)
+    assert {tuple(r) for r in groups.collect()} == {(n, 0, 8, True) for n in range(8)}
+    assert "BroadcastExchange" not in groups._jdf.queryExecution().executedPlan().toString()
