@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scalework.session import compile_wide_rows
 from scalework.sources.tables import read_table, write_table
 
 INT_COLS = [f"i{j}" for j in range(1, 14)]
@@ -59,6 +60,7 @@ def typed_columns(df: DataFrame) -> list[Column]:
 
 def type_click_log(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows of the lines that pass validation, and further columns to ``keep``; failing lines are left out."""
+    compile_wide_rows(raw.sparkSession)
     return raw.where(rejection_reason(raw).isNull()).select(*typed_columns(raw), *keep)
 
 
