@@ -142,18 +142,24 @@ def fit_frequency_index(df: DataFrame, cols: Sequence[str], max_index: int = 100
     )
 
 
-def fit_kept_buckets(df: DataFrame, cols: Sequence[str], max_index: int = 100) -> DataFrame:
-    """Only the kept part of the frequency index: (column_name, value, rows, idx, capped_index).
+def _label_figures(label: str) -> list[Column]:
+    y = F.col(label).cast("double")
+    return [F.count(F.lit(1)).alias("rows"), F.count(y).alias("labelled"), F.coalesce(F.sum(y), F.lit(0.0)).alias("total")]
 
-    The ``max_index + 1`` most frequent values of each column are found with
+
+def fit_kept_buckets(df: DataFrame, cols: Sequence[str], label: str = "label", max_index: int = 100) -> DataFrame:
+    """Only the kept part of the frequency index, with the labels of each value.
+
+    Columns: column_name, value, rows, idx, capped_index, labelled, total. The
+    ``max_index + 1`` most frequent values of each column are found with
     a group limit, which trims every map task to that many values per
     column before the shuffle, so fitting never orders a whole column.
     """
-    counts = category_counts(df, cols)
+    counts = unpivot_columns(df, cols, "string", ids=[label]).groupBy("column_name", "value").agg(*_label_figures(label))
     order = [F.col("rows").desc(), F.coalesce(F.col("value"), F.lit("")).asc()]
     top = top_k_per_group(counts, ["column_name"], order, max_index + 1, position="_pos")
     idx = (F.col("_pos") - 1).cast("int")
-    return top.select("column_name", "value", "rows", idx.alias("idx"), idx.alias("capped_index"))
+    return top.select("column_name", "value", "rows", idx.alias("idx"), idx.alias("capped_index"), "labelled", "total")
 
 
 @dataclass
@@ -179,17 +185,29 @@ class CategoryBuckets:
         return lookup(F.col(col), kept, self.missing.get(col, RARE), RARE, "int").cast("int")
 
 
-def fit_target_encoder(df: DataFrame, cols: Sequence[str], buckets: CategoryBuckets,
-                       label: str = "label") -> DataFrame:
-    """(column_name, capped_index, rows, mean_label) of each non-empty bucket, unsmoothed.
+def fit_target_encoder(df: DataFrame, cols: Sequence[str], label: str = "label",
+                       max_index: int = 100) -> tuple[DataFrame, DataFrame]:
+    """(kept buckets, encoding), from one count of all values with their labels.
 
-    Buckets are assigned by literal-map lookups in the scan stage; the
-    grouped mean then combines map-side, one row per bucket and task.
+    The encoding holds (column_name, capped_index, rows, mean_label) of each
+    non-empty bucket, unsmoothed. Every row has one value in each column,
+    missing included, so the ``RARE`` bucket of a column is what the kept
+    values leave of the whole table. Both tables have at most
+    ``max_index + 2`` rows per column and pass through the driver.
     """
-    bucketed = df.select(F.col(label).cast("double").alias("_y"), *[buckets.bucket(c).alias(c) for c in cols])
-    long = unpivot_columns(bucketed, cols, "int", ids=["_y"], value="capped_index")
-    return long.groupBy("column_name", "capped_index").agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("_y").alias("mean_label"))
+    spark = df.sparkSession
+    whole = df.agg(*_label_figures(label)).first()
+    buckets = fit_kept_buckets(df, cols, label, max_index)
+    kept = buckets.collect()
+    mean = lambda total, labelled: total / labelled if labelled else None
+    encoding, rest = [], {c: tuple(whole) for c in cols}
+    for r in kept:
+        column, figures = r["column_name"], (r["rows"], r["labelled"], r["total"])
+        encoding.append((column, r["capped_index"], r["rows"], mean(r["total"], r["labelled"])))
+        rest[column] = tuple(a - b for a, b in zip(rest[column], figures))
+    encoding += [(c, RARE, rows, mean(total, labelled)) for c, (rows, labelled, total) in rest.items() if rows]
+    return (spark.createDataFrame(kept, buckets.schema).drop("labelled", "total"),
+            spark.createDataFrame(encoding, "column_name string, capped_index int, rows bigint, mean_label double"))
 
 
 @dataclass
@@ -277,13 +295,10 @@ def fit_features(train: DataFrame, numeric: Sequence[str], categorical: Sequence
                                     "column_name string, present bigint, mean double")
     scaler = spark.createDataFrame([(c, scale[c][0], scale[c][1]) for c in numeric],
                                    "column_name string, mean double, stddev double")
-    index = fit_kept_buckets(train, categorical, max_index=max_index).cache()
+    index, encoder = fit_target_encoder(train, categorical, label, max_index)
     buckets = CategoryBuckets.from_index(index)
-    fitted = fit_target_encoder(train, categorical, buckets, label)
-    rows = fitted.collect()  # at most max_index + 2 buckets per column
-    encoder = spark.createDataFrame(rows, fitted.schema)
     encoding: dict[str, dict[int, float]] = {}
-    for r in rows:
+    for r in encoder.collect():
         encoding.setdefault(r["column_name"], {})[r["capped_index"]] = r["mean_label"]
     tables = {
         "imputer": imputer,

@@ -184,9 +184,7 @@ def click_frequency_index(spark: SparkSession, root: str) -> DataFrame:
 
 def click_target_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Mean click rate of each capped category bucket, stored for reuse."""
-    train = typed_log(spark, root)
-    buckets = feat.CategoryBuckets.from_index(feat.fit_kept_buckets(train, CAT_COLS, max_index=100))
-    fitted = feat.fit_target_encoder(train, CAT_COLS, buckets, "label")
+    _, fitted = feat.fit_target_encoder(typed_log(spark, root), CAT_COLS, "label", max_index=100)
     return write_table(fitted, f"{run_dir(spark, 'click_target_encoding')}/encoding")
 
 
