@@ -344,19 +344,21 @@ def information_gain(df: DataFrame, cols: Sequence[str], label: str = "label") -
     )
 
 
-def with_group_mean(df: DataFrame, value: str, by: str, name: str) -> DataFrame:
+def with_group_mean(df: DataFrame, value: str, by: str, name: str, frequent_rows: int = 100_000) -> DataFrame:
     """Every row plus the mean of ``value`` over the rows sharing its ``by`` (NULL is a group).
 
-    Instead of a window, whose partition for a heavy key would sit in one
-    task, the means are a combined aggregate joined back on a null-safe key.
-    The join strategy is chosen at run time by adaptive execution from the
-    measured size of the means: it broadcasts them when they are small and
-    otherwise runs a shuffle join whose heavy-key partitions it splits, so
-    the input is aggregated once, with no separate counting pass.
+    A group of ``frequent_rows`` or more never gathers in one task. There are few
+    such groups, so their means are broadcast, and their rows are dealt over all
+    tasks of the join that looks up the other means.
     """
-    means = df.groupBy(by).agg(F.avg(F.col(value).cast("double")).alias(name)).withColumnRenamed(by, "_k")
-    out = df.join(means, df[by].eqNullSafe(means["_k"]), "left")
-    return out.drop("_k")
+    means = df.groupBy(F.col(by).alias("_k")).agg(F.avg(F.col(value).cast("double")).alias(name), F.count(F.lit(1)).alias("_n"))
+    frequent = means.where(F.col("_n") >= frequent_rows).select(F.col("_k").alias("_f"), F.col(name).alias("_mean"), F.lit(True).alias("_found"))
+    # The part is taken from the count: a constant would be dropped from the join's keys, and with it the dealing.
+    others = means.select("_k", name, F.when(F.col("_n") < frequent_rows, 0).alias("_p"))
+    known = df.join(F.broadcast(frequent), F.col(by).eqNullSafe(F.col("_f")), "left").withColumn(
+        "_part", F.when(F.col("_found"), 1 + F.pmod(F.monotonically_increasing_id(), F.lit(10_000))).otherwise(F.lit(0)))
+    out = known.join(others, F.col(by).eqNullSafe(F.col("_k")) & (F.col("_part") == F.col("_p")), "left")
+    return out.select(*[F.col(f"`{c}`") for c in df.columns], F.when(F.col("_found"), F.col("_mean")).otherwise(F.col(name)).alias(name))
 
 
 def distribution_drift(old: DataFrame, new: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
