@@ -268,10 +268,6 @@ class RankRun:
     trace: list[tuple[int, float, float]]  # (step, dangling mass before, total after)
 
 
-def _static_edges(transitions: DataFrame, partitions: int) -> DataFrame:
-    return transitions.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def iterate_ranks(
     spark: SparkSession,
     nodes: DataFrame,
@@ -288,17 +284,16 @@ def iterate_ranks(
     ``incoming`` is the sum of r(u) p(u, v) over v's in-edges (0 without
     any). Step t is stored at ``state_dir/step=t``; finished steps found
     there are reused, so a restarted run continues where it stopped.
-    ``stop(joined)`` sees (node_id, rank, prev) after a step and ends the
-    loop when it returns true.
+    A step is stored with the ranks before it as ``prev``, so ``stop(step)``,
+    which ends the loop when it returns true, needs no join to compare them.
     """
     nodes = nodes.select("node_id", "dangling").persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    edges = _static_edges(transitions, parts)
+    edges = _kept_by(transitions, "src")
     trace: list[tuple[int, float, float]] = []
 
     def path(t):
-        return f"{state_dir}/step={t}"
+        return f"{state_dir}/ranks={t}"
 
     def load(t):
         return spark.read.parquet(path(t))
@@ -323,8 +318,8 @@ def iterate_ranks(
                 contrib = (edges.join(ranks.select(F.col("node_id").alias("src"), "rank"), "src")
                            .groupBy(F.col("dst").alias("node_id"))
                            .agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-                new = nodes.join(contrib, "node_id", "left").select(
-                    "node_id", "dangling", update(F.coalesce(F.col("_in"), F.lit(0.0)), mass, n).alias("rank"))
+                new = ranks.join(contrib, "node_id", "left").select(
+                    "node_id", "dangling", update(F.coalesce(F.col("_in"), F.lit(0.0)), mass, n).alias("rank"), F.col("rank").alias("prev"))
                 new.write.mode("overwrite").parquet(path(t))
             new_ranks = load(t)
             steps_run = t
@@ -332,14 +327,10 @@ def iterate_ranks(
             trace.append((t, mass, total))
             mass = next_mass
             result = new_ranks
-            if stop is not None:
-                joined = new_ranks.select("node_id", "rank").join(
-                    ranks.select("node_id", F.col("rank").alias("prev")), "node_id")
-                if stop(joined):
-                    if stop_returns_previous:
-                        result = ranks
-                    ranks = new_ranks
-                    break
+            if stop is not None and stop(new_ranks):
+                if stop_returns_previous:
+                    result = ranks
+                break
             ranks = new_ranks
         return RankRun(result.select("node_id", "rank"), steps_run, trace)
     finally:
@@ -359,8 +350,8 @@ def pagerank(spark: SparkSession, nodes: DataFrame, transitions: DataFrame, stat
 
     stop = None
     if tol is not None:
-        def stop(joined):
-            return (joined.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0] or 0.0) <= tol
+        def stop(step):
+            return (step.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0] or 0.0) <= tol
 
     n = nodes.count()
     return iterate_ranks(spark, nodes, transitions, state_dir, max_steps, update, 1.0 / n if n else 0.0, stop)
@@ -376,8 +367,8 @@ def power_iteration(spark: SparkSession, nodes: DataFrame, transitions: DataFram
     def update(incoming, m, n):
         return incoming
 
-    def stop(joined):
-        bad = joined.agg(F.count_if(F.abs(F.col("rank") - F.col("prev")) > atol + rtol * F.abs(F.col("prev")))).first()[0]
+    def stop(step):
+        bad = step.agg(F.count_if(F.abs(F.col("rank") - F.col("prev")) > atol + rtol * F.abs(F.col("prev")))).first()[0]
         return bad == 0
 
     n = nodes.count()
