@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from scalework.operators import features
 from scalework.operators.features import RARE, fit_target_encoder
 
 
@@ -21,3 +22,15 @@ def test_encoding_of_kept_rare_and_missing_values(spark):
             count[key] += 1
             ones[key] += y
     assert {tuple(r) for r in encoding.collect()} == {(*k, n, ones[k] / n) for k, n in count.items()}
+
+
+def test_counts_of_values_are_passed_on_in_bounded_parts(spark, monkeypatch):
+    monkeypatch.setattr(features, "_COUNTED_AT_ONCE", 10)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    try:
+        rows = spark.range(0, 100, 1, 1).selectExpr("CAST(id % 2 AS INT) AS label", "IF(id % 4 = 0, NULL, CAST(id % 4 AS STRING)) AS x")
+        kept = features.fit_kept_buckets(rows, ["x"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {(r["value"], r["rows"], r["labelled"], r["total"]) for r in kept} == {
+        (None, 25, 25, 0.0), ("1", 25, 25, 25.0), ("2", 25, 25, 0.0), ("3", 25, 25, 25.0)}

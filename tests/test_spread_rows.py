@@ -18,3 +18,12 @@ def test_training_rows_of_one_small_file_are_shared_by_all_cores(spark, data_roo
         assert sum(sizes) + valid.count() == split.count()
     finally:
         split.unpersist()
+
+
+def test_preparing_rows_keeps_no_table_in_memory(spark, data_root):
+    kept = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = kept()
+    train, valid, _, _ = prepared_split(spark, os.path.join(data_root, "sf0.001"))
+    assert train.count() > valid.count() > 0
+    assert kept() <= before
+    assert train.inputFiles() and set(train.inputFiles()) == set(valid.inputFiles())
