@@ -34,3 +34,13 @@ def test_counts_of_values_are_passed_on_in_bounded_parts(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert {(r["value"], r["rows"], r["labelled"], r["total"]) for r in kept} == {
         (None, 25, 25, 0.0), ("1", 25, 25, 25.0), ("2", 25, 25, 0.0), ("3", 25, 25, 25.0)}
+
+
+def test_vectors_hold_the_same_features_as_columns(spark):
+    texts = ["a", "a", "it's", "it's", None, None, "b\\", "rare", "é"]
+    rows = spark.createDataFrame([(n % 2, n if n % 3 else None, v) for n, v in enumerate(texts)], "label int, n bigint, x string")
+    model = features.fit_features(rows, ["n"], ["x"], max_index=2)
+    unseen = spark.createDataFrame([(0, None, "never seen"), (1, 2**62, None)], rows.schema)
+    both = rows.unionByName(unseen)
+    plain = [(r["label"], [r["n"], r["x"]]) for r in model.transform(both, keep=["label"]).collect()]
+    assert [(r["label"], r["features"].toArray().tolist()) for r in model.vectors(both, keep=["label"]).collect()] == plain

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from scalework.operators.trees import spread
 from scalework.plans.click import prepared_split
 
 
@@ -27,3 +28,11 @@ def test_preparing_rows_keeps_no_table_in_memory(spark, data_root):
     assert train.count() > valid.count() > 0
     assert kept() <= before
     assert train.inputFiles() and set(train.inputFiles()) == set(valid.inputFiles())
+
+
+def test_rows_of_many_files_stay_where_they_are(spark, tmp_path):
+    files = 4 * spark.sparkContext.defaultParallelism
+    spark.range(0, 10 * files, 1, files).write.parquet(str(tmp_path / "many"))
+    rows = spread(spark.read.parquet(str(tmp_path / "many")))
+    assert rows.count() == 10 * files
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
