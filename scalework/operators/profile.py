Correlations: find all column pairs in one pass, without storing the rows

Symptom: click_correlated_pairs kept every row as a vector in memory or on disk and went over that copy again to count the rows, for the means and for the covariances.
Evidence: on 825,125 rows the copy took 314 MB, and two further stages of 8 tasks each went over all of it; the copy grows with the log.
Fix: one MLlib Gramian matrix now gives row count, means and covariances in the pass that reads the log; the first row's values are taken off so that large values keep their digits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 821 -> 488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 0.62 GB, longest task 65 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4679 -> 1842 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 46.86 -> 3.66 GB, longest task 135 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 728 -> 468 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 0.61 GB, longest task 56 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,9 +9,11 @@ single-row ``explode``, which costs nothing.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -251,33 +253,60 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     return q.join(whiskers, by)
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r of every unordered column pair (col_a before col_b in ``cols`` order).
+@dataclass
+class JointMoments:
+    """Row count, means and sample covariances of a table's columns: all that correlations and fitted lines need."""
+
+    names: list[str]
+    rows: int
+    mean: np.ndarray
+    covariance: np.ndarray
 
-    The columns are packed into one vector and MLlib computes the whole
-    matrix in a single tree-aggregated pass over mean-centred rows; only
-    the d x d matrix reaches the driver. A constant column has no defined
-    r, which is returned as NULL. Callers fill or filter NULL inputs first.
+
+def joint_moments(df: DataFrame, cols: Sequence[str]) -> JointMoments:
+    """Row count, means and covariances of ``cols`` in one pass over the rows, of which nothing is stored.
+
+    MLlib adds up the products of all columns and a column of ones as one Gramian
+    matrix; only that matrix reaches the driver. The values of the first row are
+    taken off beforehand, else columns with large values close to each other would
+    lose their digits. A column with a NULL has no moments (NaN).
     """
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
+    from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.mllib.util import MLUtils
 
     cols = list(cols)
-    spark = df.sparkSession
-    vec = VectorAssembler(inputCols=cols, outputCol="_v", handleInvalid="keep").transform(
-        df.select(*[F.col(c).cast("double").alias(c) for c in cols])).select("_v")
-    vec = vec.cache()
-    try:
-        n = vec.count()
-        matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray() if n > 1 else None
-    finally:
-        vec.unpersist()
+    numbers = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    first = numbers.first()
+    if first is None:
+        return JointMoments(cols, 0, np.full(len(cols), np.nan), np.full((len(cols), len(cols)), np.nan))
+    origin = [0.0 if x is None else x for x in first]
+    shifted = numbers.select(F.lit(1.0).alias("_one"), *[(F.col(c) - F.lit(x)).alias(c) for c, x in zip(cols, origin)])
+    vec = VectorAssembler(inputCols=["_one", *cols], outputCol="_v", handleInvalid="keep").transform(shifted).select("_v")
+    products = RowMatrix(MLUtils.convertVectorColumnsFromML(vec, "_v"), numCols=len(cols) + 1).computeGramianMatrix().toArray()
+    n, sums = products[0, 0], products[0, 1:]
+    with np.errstate(invalid="ignore", divide="ignore"):
+        covariance = (products[1:, 1:] - np.outer(sums, sums) / n) / (n - 1)
+    return JointMoments(cols, int(n), np.array(origin) + sums / n, covariance)
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson r of every unordered column pair (col_a before col_b in ``cols`` order).
+
+    All pairs come from one pass over the rows. A constant column (variance of
+    at most 1e-12) has no defined r, which is returned as NULL. Callers fill or
+    filter NULL inputs first.
+    """
+    found = joint_moments(df, cols)
+    variance = np.diag(found.covariance)
+    with np.errstate(invalid="ignore"):
+        deviation = np.sqrt(np.where(np.abs(variance) <= 1e-12, np.nan, variance))
     rows = []
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            r = None if matrix is None else float(matrix[i, j])
-            rows.append((cols[i], cols[j], n, None if r is None or math.isnan(r) else r))
-    return spark.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")
+    for i, a in enumerate(found.names):
+        for j in range(i + 1, len(found.names)):
+            r = float(found.covariance[i, j] / (deviation[i] * deviation[j]))
+            rows.append((a, found.names[j], found.rows, None if math.isnan(r) else r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")
 
 
 def correlated_pairs(corr: DataFrame, threshold: float = 0.5) -> DataFrame:
