Trend lines: take them from the moments that found the correlated pairs

Symptom: click_pair_trends read, typed and decoded the click log a second time whenever some of its columns were correlated.
Evidence: on a log of 825,125 rows with two correlated pairs, Spark's event log shows two full scans, 1,654,346 rows read.
Fix: row count, means and covariances of all columns are found once and passed on; they give both the correlations and the lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 725 -> 502 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 0.62 GB, longest task 55 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3193 -> 1843 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 47.55 -> 3.66 GB, longest task 82 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 704 -> 528 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 0.61 GB, longest task 54 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -262,6 +262,14 @@ class JointMoments:
     mean: np.ndarray
     covariance: np.ndarray
 
+    def line(self, a: str, b: str) -> tuple[float | None, float | None]:
+        """Slope and intercept of the least-squares line that predicts ``b`` from ``a``; none if ``a`` is constant."""
+        i, j = self.names.index(a), self.names.index(b)
+        if not self.covariance[i, i] > 0:
+            return None, None
+        slope = float(self.covariance[i, j] / self.covariance[i, i])
+        return slope, float(self.mean[j] - slope * self.mean[i])
+
 
 def joint_moments(df: DataFrame, cols: Sequence[str]) -> JointMoments:
     """Row count, means and covariances of ``cols`` in one pass over the rows, of which nothing is stored.
@@ -290,14 +298,14 @@ def joint_moments(df: DataFrame, cols: Sequence[str]) -> JointMoments:
     return JointMoments(cols, int(n), np.array(origin) + sums / n, covariance)
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def correlation_matrix(df: DataFrame, cols: Sequence[str], known: JointMoments | None = None) -> DataFrame:
     """Pearson r of every unordered column pair (col_a before col_b in ``cols`` order).
 
-    All pairs come from one pass over the rows. A constant column (variance of
-    at most 1e-12) has no defined r, which is returned as NULL. Callers fill or
-    filter NULL inputs first.
+    All pairs come from one pass over the rows, or from none if the moments of
+    ``cols`` are ``known``. A constant column (variance of at most 1e-12) has no
+    defined r, which is returned as NULL. Callers fill or filter NULL inputs first.
     """
-    found = joint_moments(df, cols)
+    found = known or joint_moments(df, cols)
     variance = np.diag(found.covariance)
     with np.errstate(invalid="ignore"):
         deviation = np.sqrt(np.where(np.abs(variance) <= 1e-12, np.nan, variance))
@@ -314,10 +322,17 @@ def correlated_pairs(corr: DataFrame, threshold: float = 0.5) -> DataFrame:
     return corr.where(F.col("r") > threshold).select("col_a", "col_b", "r")
 
 
-def pair_trends(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Least-squares line predicting ``b`` from ``a`` for each pair, one aggregate."""
+def pair_trends(df: DataFrame, pairs: Sequence[tuple[str, str]], known: JointMoments | None = None) -> DataFrame:
+    """Least-squares line predicting ``b`` from ``a`` for each pair.
+
+    The lines come from one aggregate, or without reading ``df`` if the moments of
+    its columns are ``known``.
+    """
+    schema = "col_a string, col_b string, slope double, intercept double"
     if not pairs:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, slope double, intercept double")
+        return df.sparkSession.createDataFrame([], schema)
+    if known:
+        return df.sparkSession.createDataFrame([(a, b, *known.line(a, b)) for a, b in pairs], schema)
     aggs = []
     for k, (a, b) in enumerate(pairs):
         xa, xb = F.col(a).cast("double"), F.col(b).cast("double")

@@ -98,20 +98,25 @@ def numeric_reading(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def click_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+def click_correlation_matrix(spark: SparkSession, root: str, known: prof.JointMoments | None = None) -> DataFrame:
     """Pearson r of all 780 column pairs, categories read as hexadecimal numbers."""
-    return prof.correlation_matrix(numeric_reading(typed_log(spark, root)), ["label"] + FEATURE_COLS)
+    return prof.correlation_matrix(numeric_reading(typed_log(spark, root)), ["label"] + FEATURE_COLS, known)
 
 
-def click_correlated_pairs(spark: SparkSession, root: str) -> DataFrame:
+def click_correlated_pairs(spark: SparkSession, root: str, known: prof.JointMoments | None = None) -> DataFrame:
     """Column pairs whose signed correlation is above 0.5."""
-    return prof.correlated_pairs(click_correlation_matrix(spark, root), 0.5)
+    return prof.correlated_pairs(click_correlation_matrix(spark, root, known), 0.5)
 
 
 def click_pair_trends(spark: SparkSession, root: str) -> DataFrame:
-    """Least-squares line (col_b on col_a) for each strongly correlated pair."""
-    pairs = [(r["col_a"], r["col_b"]) for r in click_correlated_pairs(spark, root).collect()]
-    return prof.pair_trends(numeric_reading(typed_log(spark, root)), pairs)
+    """Least-squares line (col_b on col_a) for each strongly correlated pair.
+
+    The pairs and their lines come from the same moments, so the log is read once.
+    """
+    numbers = numeric_reading(typed_log(spark, root))
+    moments = prof.joint_moments(numbers, ["label"] + FEATURE_COLS)
+    pairs = [(r["col_a"], r["col_b"]) for r in click_correlated_pairs(spark, root, moments).collect()]
+    return prof.pair_trends(numbers, pairs, moments)
 
 
 def click_information_gain(spark: SparkSession, root: str) -> DataFrame:
