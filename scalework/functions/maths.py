Hexadecimal text: convert values of up to 8 digits at once

Symptom: click_correlation_matrix spent most of its time turning the 26 category columns into numbers, each value being padded, cut into two halves and converted twice.
Evidence: over 825,125 rows, adding up the decoded categories took 63 CPU seconds in Spark's event log, of which typing the log takes about 17.
Fix: values of up to 8 digits are converted once, without padding or lower case; longer ones still come from two halves, and every text keeps the number or NULL it had.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 683 -> 466 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 0.62 GB, longest task 53 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3272 -> 1821 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 47.55 -> 3.66 GB, longest task 80 -> 61 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 704 -> 443 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 10.56 -> 0.61 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,15 +20,19 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
 def hex_to_long(col: str | Column) -> Column:
     """Unsigned hexadecimal text (up to 16 digits, any case) to a double.
 
-    Values of 2^63 and more do not fit a signed long, so the number is
-    assembled as a double from two 8-digit halves; invalid text gives NULL.
+    Up to 8 digits are converted at once. Longer values may not fit a signed long,
+    so they are put together as a double from two 8-digit halves. Invalid text
+    gives NULL.
     """
-    c = F.lower(F.trim(_col(col)))
-    valid = c.rlike("^[0-9a-f]{1,16}$")
+    c = F.trim(_col(col))
+
+    def number(digits: Column) -> Column:
+        return F.conv(digits, 16, 10).try_cast("bigint")
+
     padded = F.lpad(c, 16, "0")
-    hi = F.conv(F.substring(padded, 1, 8), 16, 10).try_cast("double")
-    lo = F.conv(F.substring(padded, 9, 8), 16, 10).try_cast("double")
-    return F.when(valid, hi * F.lit(4294967296.0) + lo)
+    halves = number(F.substring(padded, 1, 8)) * F.lit(4294967296.0) + number(F.substring(padded, 9, 8))
+    value = F.when(F.length(c) <= 8, number(c).cast("double")).otherwise(halves)
+    return F.when(c.rlike("^[0-9a-fA-F]{1,16}$"), value)
 
 
 def log_prob(col: str | Column) -> Column:
